@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,26 +189,53 @@ def write_units(df: DataFrame, root: str, layout: Layout, units: Sequence[Sequen
         (cap_files(df, keys, max_files).write.format(fmt)
          .options(**{**opts, **NO_ROOT_MARKER})
          .partitionBy(*keys).save(staging))
-        empty_file = None
+        depth = ["*"] * len(keys)
+        staged = _relative(fs, staging, fs.glob(join(staging, *depth)))
+        existing = _relative(fs, root, fs.glob(join(root, *depth)))
+        plan = []
         for values in units:
+            staged_rel = "/".join(f"{k}={v}" for k, v in zip(keys, values))
+            plan.append((values, "/".join(layout.segments(values)) in existing,
+                         staged_rel if staged_rel in staged else None))
+        empty_file = None
+        if any(src is None for _, _, src in plan):
+            empty_file = _schema_only_file(spark, data_schema, join(staging, "_empty"), fmt, opts)
+
+        def place(item):
+            values, exists, src = item
             leaf = layout.leaf(root, values)
-            staged = join(staging, *[f"{k}={v}" for k, v in zip(keys, values)])
-            if fs.exists(leaf):
+            if exists:
                 fs.delete(leaf)
-            if fs.exists(staged):
-                fs.rename(staged, leaf)
+            if src is not None:
+                fs.rename(join(staging, src), leaf)
             else:
-                if empty_file is None:
-                    empty_file = _schema_only_file(spark, data_schema, join(staging, "_empty"),
-                                                   fmt, opts)
                 fs.mkdirs(leaf)
                 fs.copy(empty_file, join(leaf, "part-00000-empty." + fmt))
-        for values in units:
-            fs.touch(join(layout.leaf(root, values), MARKER))
+
+        _run_all(place, plan)
+        _run_all(lambda values: fs.touch(join(layout.leaf(root, values), MARKER)), units)
     finally:
         fs.delete(staging)
 
 
+def _run_all(fn, items, threads: int = 16) -> None:
+    """Apply a metadata operation to every item from a few threads; re-raise the first error.
+
+    Renames and marker writes are independent per unit, and on object stores
+    each is a round trip, so they are issued concurrently. All items of one
+    call finish before the caller moves on, which keeps "data first, markers
+    last" between calls.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        for it in items:
+            fn(it)
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+        for fut in [pool.submit(fn, it) for it in items]:
+            fut.result()
+
+
 def read_units(spark: SparkSession, root: str, layout: Layout, units: Sequence[Sequence[str]],
                schema: T.StructType | None = None, fmt: str = "orc") -> DataFrame:
     """Rows stored in the given unit folders, with the unit values as string columns.
