@@ -95,3 +95,39 @@ def reconcile_daily(spark: SparkSession, source: DataFrame, root: str, name: str
            .select("dt", F.coalesce("source_rows", F.lit(0).cast("bigint")).alias("source_rows"),
                    F.coalesce("target_rows", F.lit(0).cast("bigint")).alias("target_rows")))
     return out.withColumn("stale", F.col("source_rows") != F.col("target_rows"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+DUPLICATE_ORDERS_SQL = """
+SELECT order_id, COUNT(*) AS copies FROM trade_orders
+GROUP BY order_id, user_id, shop_id, order_status, item_count, pay_amount, discount, created, modified,
+         synced, pay_time, pay_day, address, tags, attrs, remark, is_deleted
+HAVING COUNT(*) >= 2
+"""
+
+LATE_ORDERS_SQL = """
+SELECT strftime(created, '%Y-%m-%d') AS dt, COUNT(*) AS n_late,
+       MAX((epoch_us(synced) - epoch_us(created)) / 3600000000.0) AS max_delay_hours
+FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-05-01'
+  AND epoch_us(synced) >= epoch_us(CAST(CAST(created AS DATE) + 2 AS TIMESTAMP))
+GROUP BY 1
+"""
+
+PENDING_DAYS_SQL = """
+WITH days AS (SELECT strftime(d, '%Y-%m-%d') AS dt
+              FROM generate_series(DATE '2024-03-01', DATE '2024-04-30', INTERVAL 1 DAY) t(d))
+SELECT dt, CASE WHEN EXISTS (SELECT 1 FROM file_listing
+                             WHERE starts_with(path, 'warehouse/trade_orders_daily/dt=' || dt || '/'))
+                THEN 'partial' ELSE 'absent' END AS state
+FROM days
+WHERE NOT EXISTS (SELECT 1 FROM file_listing WHERE path = 'warehouse/trade_orders_daily/dt=' || dt || '/_SUCCESS')
+"""
+
+ORDERS_NOT_YET_EXPORTED_SQL = """
+SELECT order_id, strftime(created, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-05-01'
+  AND NOT EXISTS (SELECT 1 FROM file_listing
+                  WHERE path = 'warehouse/trade_orders_daily/dt=' || strftime(created, '%Y-%m-%d') || '/_SUCCESS')
+"""

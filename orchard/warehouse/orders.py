@@ -160,3 +160,81 @@ def malformed_pay_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_day(days: list[str]) -> dt.date:
     return dt.date.fromisoformat(min(days))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+WINDOW_DAYS_SQL = ("SELECT strftime(d, '%Y-%m-%d') AS dt FROM generate_series("
+                   "DATE '2024-03-01', DATE '2024-04-30', INTERVAL 1 DAY) t(d)")
+
+ORDERS_DAILY_ROWS_SQL = """
+SELECT order_id, user_id, CAST(shop_id AS BIGINT) AS shop_id, order_status, pay_amount, created,
+       modified, pay_time, strftime(created, '%Y-%m-%d') AS dt
+FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-05-01'
+"""
+
+ROWS_PER_DAY_SQL = f"""
+SELECT w.dt, COALESCE(c.n, 0) AS n_rows
+FROM ({WINDOW_DAYS_SQL}) w
+LEFT JOIN (SELECT strftime(created, '%Y-%m-%d') AS dt, COUNT(*) AS n FROM trade_orders
+           WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-05-01'
+           GROUP BY 1) c USING (dt)
+"""
+
+DAY_SLICE_SQL = """
+SELECT order_id, created, CAST(created AS DATE) AS dt FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-10' AND created < TIMESTAMP '2024-03-17'
+"""
+
+NULL_CREATED_SQL = "SELECT order_id, 'created is null' AS reason FROM trade_orders WHERE created IS NULL"
+
+PAY_TIME_PARSED = ("CASE WHEN regexp_full_match(trim(pay_time), '[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                   "( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?)?') "
+                   "THEN try_cast(trim(pay_time) AS TIMESTAMP) END")
+
+ORDERS_BY_PAY_TEXT_SQL = f"""
+SELECT order_id, pay_time, strftime({PAY_TIME_PARSED}, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE {PAY_TIME_PARSED} >= TIMESTAMP '2024-03-01' AND {PAY_TIME_PARSED} < TIMESTAMP '2024-05-01'
+"""
+
+MALFORMED_PAY_TIME_SQL = f"""
+SELECT order_id, pay_time FROM trade_orders WHERE pay_time IS NOT NULL AND ({PAY_TIME_PARSED}) IS NULL
+"""
+
+ORDERS_BY_PAY_DAY_SQL = """
+SELECT order_id, CAST(pay_day AS BIGINT) AS pay_day,
+       strftime(try_strptime(CAST(pay_day AS VARCHAR), '%Y%m%d'), '%Y-%m-%d') AS dt
+FROM trade_orders
+WHERE pay_day >= 20240301 AND pay_day < 20240501
+  AND try_strptime(CAST(pay_day AS VARCHAR), '%Y%m%d') IS NOT NULL
+"""
+
+TWO_COLUMN_DAYS_SQL = """
+SELECT order_id, created, modified, strftime(created, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-03-16'
+UNION ALL
+SELECT order_id, created, modified, strftime(modified, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE modified >= TIMESTAMP '2024-03-08' AND modified < TIMESTAMP '2024-03-23'
+  AND NOT COALESCE(created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-03-16'
+                    AND CAST(created AS DATE) = CAST(modified AS DATE), FALSE)
+"""
+
+FIRST_OWNER_DAYS_SQL = """
+SELECT order_id, created, modified, strftime(created, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-03-16'
+UNION ALL
+SELECT order_id, created, modified, strftime(modified, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE modified >= TIMESTAMP '2024-03-16' AND modified < TIMESTAMP '2024-03-23'
+"""
+
+MODIFIED_ON_DAY_SQL = """
+SELECT order_id, created, modified, '2024-04-10' AS dt FROM trade_orders
+WHERE modified >= TIMESTAMP '2024-04-10' AND modified < TIMESTAMP '2024-04-11'
+"""
+
+BATCHED_DAYS_SQL = f"""
+SELECT dt, CAST(date_diff('day', CAST(dt AS DATE), DATE '2024-04-30') // 7 + 1 AS INTEGER) AS batch,
+       n_rows
+FROM ({ROWS_PER_DAY_SQL})
+"""

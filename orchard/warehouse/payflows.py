@@ -82,3 +82,50 @@ def pay_flow_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (rows.where((F.col("pay_ts") >= F.lit(WINDOW_START).cast("timestamp_ntz"))
                        & (F.col("pay_ts") < F.lit(WINDOW_END).cast("timestamp_ntz")))
             .groupBy(day.alias("dt"), "shard").count())
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+PAY_FLOWS_UNION_SQL = """
+SELECT flow_id, order_id, user_id, CAST(amount_fen AS BIGINT) AS amount_fen, channel, pay_ts, callback_ts,
+       CAST(NULL AS VARCHAR) AS memo, 'db.pay_flow_0' AS shard FROM pay_flow_0
+UNION ALL
+SELECT flow_id, order_id, user_id, amount_fen, channel, pay_ts, callback_ts, memo, 'db.pay_flow_1' FROM pay_flow_1
+UNION ALL
+SELECT flow_id, order_id, user_id, amount_fen, CAST(NULL AS VARCHAR), pay_ts, callback_ts,
+       CAST(NULL AS VARCHAR), 'db.pay_flow_2' FROM pay_flow_2
+"""
+
+PAY_FLOWS_IN_WINDOW_SQL = f"""
+SELECT flow_id, order_id, user_id, amount_fen, channel, pay_ts, callback_ts, memo,
+       strftime(pay_ts, '%Y-%m-%d') AS dt, shard
+FROM ({PAY_FLOWS_UNION_SQL})
+WHERE pay_ts >= TIMESTAMP '2024-03-01' AND pay_ts < TIMESTAMP '2024-05-01'
+"""
+
+SHARD_DAYS_SQL = """
+SELECT strftime(d, '%Y-%m-%d') AS dt, s.shard
+FROM generate_series(DATE '2024-03-01', DATE '2024-04-30', INTERVAL 1 DAY) t(d),
+     (VALUES ('db.pay_flow_0'), ('db.pay_flow_1'), ('db.pay_flow_2')) s(shard)
+"""
+
+ROWS_PER_SHARD_DAY_SQL = f"""
+SELECT u.dt, u.shard, COALESCE(c.n, 0) AS n_rows
+FROM ({SHARD_DAYS_SQL}) u
+LEFT JOIN (SELECT dt, shard, COUNT(*) AS n FROM ({PAY_FLOWS_IN_WINDOW_SQL}) GROUP BY 1, 2) c USING (dt, shard)
+"""
+
+TOLERANT_REPORT_SQL = f"""
+SELECT strftime(d, '%Y-%m-%d') AS dt, s.shard,
+       CASE WHEN s.shard = 'db.pay_flow_3' THEN 'failed' ELSE 'written' END AS status,
+       CASE WHEN s.shard = 'db.pay_flow_3' THEN NULL ELSE COALESCE(c.n, 0) END AS n_rows
+FROM generate_series(DATE '2024-03-01', DATE '2024-04-30', INTERVAL 1 DAY) t(d)
+CROSS JOIN (VALUES ('db.pay_flow_0'), ('db.pay_flow_1'), ('db.pay_flow_3'), ('db.pay_flow_2')) s(shard)
+LEFT JOIN (SELECT dt, shard, COUNT(*) AS n FROM ({PAY_FLOWS_IN_WINDOW_SQL}) GROUP BY 1, 2) c
+  ON c.dt = strftime(d, '%Y-%m-%d') AND c.shard = s.shard
+"""
+
+CROSS_SHARD_FLOWS_SQL = f"""
+SELECT flow_id, list_sort(list(DISTINCT shard)) AS shards, COUNT(*) AS n_rows
+FROM ({PAY_FLOWS_UNION_SQL}) GROUP BY flow_id HAVING COUNT(DISTINCT shard) >= 2
+"""

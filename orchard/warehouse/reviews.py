@@ -50,3 +50,35 @@ def review_word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFram
 def review_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens with at least 0.5% of all tokens (none under 0.4%), counts within 0.1%."""
     return heavy_hitters(review_lines(spark, tables_dir), support=0.005, error=0.001)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# Tokens: split on single spaces after dropping trailing spaces; a non-empty line of spaces has none.
+
+REVIEW_TOKENS_SQL = """
+SELECT line_id, CAST(pos AS INTEGER) AS pos, toks[pos] AS word FROM (
+  SELECT line_id, toks, generate_subscripts(toks, 1) AS pos FROM (
+    SELECT line_id, CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+    FROM review_lines))
+"""
+
+REVIEW_WORD_COUNT_SQL = f"SELECT word, COUNT(*) AS count FROM ({REVIEW_TOKENS_SQL}) GROUP BY word"
+
+REVIEW_WORD_COUNT_LINES_SQL = f"SELECT '(' || word || ',' || count || ')' AS line FROM ({REVIEW_WORD_COUNT_SQL})"
+
+REVIEW_TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM ({REVIEW_WORD_COUNT_SQL}) WHERE word <> '' ORDER BY count DESC, word LIMIT 20
+"""
+
+REVIEW_TOTALS_SQL = f"""
+SELECT (SELECT COUNT(*) FROM review_lines) AS n_lines,
+       (SELECT COUNT(*) FROM ({REVIEW_TOKENS_SQL})) AS n_tokens,
+       (SELECT COUNT(DISTINCT word) FROM ({REVIEW_TOKENS_SQL})) AS n_distinct
+"""
+
+REVIEW_WORD_COUNT_PER_FILE_SQL = f"""
+SELECT r.file_name, t.word, COUNT(*) AS count
+FROM ({REVIEW_TOKENS_SQL}) t JOIN review_lines r USING (line_id) GROUP BY 1, 2
+"""

@@ -27,3 +27,17 @@ def snapshot_orders_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot_tables(spark, [("db.trade_orders", "orders_v1")], SNAPSHOT_SCHEMAS, root,
                     read=reader(spark, tables_dir))
     return spark.read.orc(join(root, "db.trade_orders"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+SNAPSHOT_REPORT_SQL = """
+SELECT 'db.trade_orders' AS "table", 'written' AS status, (SELECT COUNT(*) FROM trade_orders) AS n_rows
+UNION ALL SELECT 'db.user_profiles', 'written', (SELECT COUNT(*) FROM user_profiles)
+UNION ALL SELECT 'db.shops', 'written', (SELECT COUNT(*) FROM shops)
+"""
+
+ORDERS_SNAPSHOT_SQL = """
+SELECT order_id, user_id, CAST(shop_id AS BIGINT) AS shop_id, order_status, pay_amount, created, modified,
+       pay_time FROM trade_orders
+"""

@@ -73,3 +73,13 @@ def stream_orders_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     q.awaitTermination()
     return read_changelog(spark, join(root, "changes"), ["dt"], ["count"]).select(
         "dt", F.col("count").alias("n_rows"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+STREAMED_ORDERS_SQL = """
+SELECT order_id, created, strftime(created, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-05-01'
+"""
+
+STREAMED_ROWS_PER_DAY_SQL = f"SELECT dt, COUNT(*) AS n_rows FROM ({STREAMED_ORDERS_SQL}) GROUP BY dt"

@@ -65,3 +65,56 @@ def days_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with its days, each day owned by the first range covering it."""
     src = read_table(spark, tables_dir, "trade_orders").select("order_id", "created", "modified")
     return assign_day(src, TWO_RANGES, overlap="first").select("order_id", "dt")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+PROFILES_PROJECTED_SQL = "SELECT city, user_id, vip FROM user_profiles"
+
+PROFILES_WIDENED_SQL = """
+SELECT user_id, nick, CAST(user_level AS BIGINT) AS user_level, gender, birthday, city, mobile, vip,
+       reg_time, updated FROM user_profiles
+"""
+
+PAY_TIME_AS_TIMESTAMP_SQL = """
+SELECT order_id,
+       CASE WHEN regexp_full_match(trim(pay_time), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?)?')
+            THEN try_cast(trim(pay_time) AS TIMESTAMP) END AS pay_time,
+       pay_day
+FROM trade_orders
+"""
+
+CREATED_IN_WEEK_SQL = """
+SELECT order_id, created FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-10' AND created < TIMESTAMP '2024-03-17'
+"""
+
+CREATED_OR_MODIFIED_SQL = """
+SELECT order_id, created, modified FROM trade_orders
+WHERE (created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-03-08')
+   OR (modified >= TIMESTAMP '2024-04-01' AND modified < TIMESTAMP '2024-04-08')
+"""
+
+PAY_DAY_CODES_SQL = "SELECT order_id, pay_day FROM trade_orders WHERE pay_day >= 20240310 AND pay_day < 20240317"
+
+DELIVERED_AND_KEPT_SQL = """
+SELECT order_id, order_status, is_deleted FROM trade_orders WHERE order_status = 4 AND NOT is_deleted
+"""
+
+DAYS_ANY_SQL = """
+SELECT order_id, strftime(created, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-03-16'
+UNION ALL
+SELECT order_id, strftime(modified, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE modified >= TIMESTAMP '2024-03-08' AND modified < TIMESTAMP '2024-03-23'
+  AND NOT COALESCE(created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-03-16'
+                    AND CAST(created AS DATE) = CAST(modified AS DATE), FALSE)
+"""
+
+DAYS_FIRST_SQL = """
+SELECT order_id, strftime(created, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-03-16'
+UNION ALL
+SELECT order_id, strftime(modified, '%Y-%m-%d') AS dt FROM trade_orders
+WHERE modified >= TIMESTAMP '2024-03-16' AND modified < TIMESTAMP '2024-03-23'
+"""
