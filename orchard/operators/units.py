@@ -13,8 +13,10 @@ Writing many units is one Spark job, not one job per unit:
 2. each pending unit that exists (partial) is deleted, so no stale file can
    survive, and its staged leaf is renamed into place; a pending unit that
    got no rows receives a schema-only file so it stays readable;
-3. ``_SUCCESS`` is created in each pending leaf, last. A crash before this
-   step only means the unit is rebuilt on the next run.
+3. ``_SUCCESS`` is created in each leaf right after its data is in place,
+   as the last step for that unit. A marker vouches only for its own unit,
+   so a crash part-way leaves some units sealed and complete and the rest
+   unsealed, which the next run rebuilds.
 
 Renames are metadata operations on HDFS; the staging folder starts with
 ``_`` so readers of the target skip it while it exists.
@@ -211,20 +213,19 @@ def write_units(df: DataFrame, root: str, layout: Layout, units: Sequence[Sequen
             else:
                 fs.mkdirs(leaf)
                 fs.copy(empty_file, join(leaf, "part-00000-empty." + fmt))
+            fs.touch(join(leaf, MARKER))
 
         _run_all(place, plan)
-        _run_all(lambda values: fs.touch(join(layout.leaf(root, values), MARKER)), units)
     finally:
         fs.delete(staging)
 
 
-def _run_all(fn, items, threads: int = 16) -> None:
+def _run_all(fn, items, threads: int = 32) -> None:
     """Apply a metadata operation to every item from a few threads; re-raise the first error.
 
     Renames and marker writes are independent per unit, and on object stores
     each is a round trip, so they are issued concurrently. All items of one
-    call finish before the caller moves on, which keeps "data first, markers
-    last" between calls.
+    call finish before the caller moves on.
     """
     items = list(items)
     if len(items) <= 1:
