@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from orchard.functions.columns import col
-from orchard.functions.words import split_words, token_count, tokens
+from orchard.functions.words import split_words, token_count
 from orchard.operators.fs import MARKER, HadoopFS, join
 
 
@@ -134,4 +134,4 @@ def read_text_lines(spark, path: str) -> DataFrame:
 
 
 __all__ = ["word_count", "word_count_by", "top_words", "text_totals", "heavy_hitters",
-           "write_text_pairs", "read_text_lines", "tokens"]
+           "write_text_pairs", "read_text_lines"]

@@ -23,12 +23,6 @@ from orchard.functions.ranges import DayRange, as_ranges, assign_day, day_text,
 from orchard.operators.fs import check_name, join
 from orchard.operators.units import Layout, read_units, unit_states, write_sealed, write_units
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("dt", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("n_rows", T.LongType()),
-])
-
 _TMP_KEY = "__orchard_unit_day"
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.ranges import DayRange, day_text
-from orchard.operators.units import Layout, data_files_per_unit, read_units
-from orchard.plans.daily import backfill_in_batches, export_daily, malformed_rows, read_daily
+from orchard.operators.units import Layout, data_files_per_unit
+from orchard.plans.daily import backfill_in_batches, export_daily, read_daily
 from orchard.operators.fs import join
 from orchard.warehouse.tables import ORDERS_V1, WINDOW_END, WINDOW_START, export_root, read_table
 
@@ -154,14 +152,6 @@ def backfill_orders_in_batches(spark: SparkSession, tables_dir: str) -> DataFram
                                root, DAILY_NAME, batch_days=7, schema=ORDERS_V1)
 
 
-def malformed_pay_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return malformed_rows(orders(spark, tables_dir), "pay_time").select("order_id", "pay_time")
-
-
-def first_day(days: list[str]) -> dt.date:
-    return dt.date.fromisoformat(min(days))
-
-
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 WINDOW_DAYS_SQL = ("SELECT strftime(d, '%Y-%m-%d') AS dt FROM generate_series("

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orchard.operators.shards import cross_shard_duplicates, schema_drift, union_shards
 from orchard.plans.sharded import export_shards_daily, read_shards_daily
@@ -75,15 +74,6 @@ def export_shards_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("dt", "shard", "status", "n_rows")
 
 
-def pay_flow_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per day and shard straight from the sources, for checking an export."""
-    rows = union_pay_flows(spark, tables_dir)
-    day = F.date_format("pay_ts", "yyyy-MM-dd")
-    return (rows.where((F.col("pay_ts") >= F.lit(WINDOW_START).cast("timestamp_ntz"))
-                       & (F.col("pay_ts") < F.lit(WINDOW_END).cast("timestamp_ntz")))
-            .groupBy(day.alias("dt"), "shard").count())
-
-
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 PAY_FLOWS_UNION_SQL = """
