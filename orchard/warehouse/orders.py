@@ -38,13 +38,13 @@ def export_orders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per day folder of the daily export, zeros included."""
-    root, _ = export_orders(spark, tables_dir, "orders-daily-counts")
-    days = spark.createDataFrame([(d,) for d in window_days()], "dt string")
-    counts = (read_daily(spark, root, DAILY_NAME, window_days())
-              .groupBy("dt").agg(F.count(F.lit(1)).alias("n")))
-    return (days.join(F.broadcast(counts), "dt", "left")
-            .select("dt", F.coalesce("n", F.lit(0).cast("bigint")).alias("n_rows")))
+    """Rows per day folder of the daily export, zeros included.
+
+    The export's report already counts the rows read back from each day
+    folder it wrote, so no second pass over the target is needed.
+    """
+    _, report = export_orders(spark, tables_dir, "orders-daily-counts")
+    return report.select("dt", "n_rows")
 
 
 def unit_file_report(spark: SparkSession, root: str, report: DataFrame) -> DataFrame:
