@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that all executors share: what spark.checkpoint.dir names.
+
+    Where it is not set, as on a single machine, the session gets a new temporary folder.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="orchard-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the shared folder until no longer used."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Least node reachable from each node. ``edges`` has the long columns a and b.
 
@@ -15,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one grouped minimum and one join, so no node's neighbours have to meet in one task,
     and takes a checkpoint in the folder that the session names.
     """
-    stars = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    stars = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while (state := tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())) != before:
         before = state
@@ -25,6 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
         small = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", F.col("least").alias("b")))
-        stars = small.where("a != b").distinct().checkpoint()
+        stars = stored(small.where("a != b").distinct())
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm.components import connected_components
+from orchard.llm.components import connected_components, stored
 from orchard.llm.matching import find_matches, runs
 from orchard.llm.words import groups, mix, pieces, run_hashes, split_words
 
@@ -152,11 +152,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where("doc_id is not null")
     n_groups = groups(known)
-    sizes = _set_sizes(known, n).groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("size", "sum_a", "sum_b"))).checkpoint()
+    sizes = stored(_set_sizes(known, n).groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("size", "sum_a", "sum_b"))))
     classes = sizes.where("size > 0").groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("least"))
     # equal sets are one document from here on, and only those with enough shared n-grams can have links
     firsts = classes.select(F.col("least").alias("doc_id"), "size")
-    sets = firsts.join(_shared_grams(known, n, n_groups), "doc_id").where(100 * F.size("grams") >= percent * F.col("size")).checkpoint()
+    sets = stored(firsts.join(_shared_grams(known, n, n_groups), "doc_id").where(100 * F.size("grams") >= percent * F.col("size")))
     families = _families(sets, percent).withColumnsRenamed({"node": "doc_id", "component": "family"})
     members = families.groupBy("family").agg(F.count("*").alias("members"))
     placed = sets.join(families, "doc_id").join(members, "family")

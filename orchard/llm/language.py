@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orchard.llm.words import pieces, text_bytes
+from orchard.llm.words import text_bytes
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -138,24 +138,24 @@ def learn_languages(docs: DataFrame, per_language: int = 500, languages: int = 2
 
 
 def identify_languages(docs: DataFrame, net: Network | None) -> DataFrame:
-    """Language of each whole text: (doc_id, lang_pred, score), the score being its probability.
+    """``docs`` with the language of each whole text: lang_pred, and score, its probability.
 
-    ``docs`` has doc_id and text; other columns are not read. A text that is null or has no
-    letters gives ``und`` and 0, as does every text if nothing could be learned.
+    Only text is read. A text that is null or has no letters gives ``und`` and 0, as does
+    every text if nothing could be learned.
     """
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            scores = text_scores(net, piece.column("text"))
-            names = pa.array(net.languages).take(pa.array(scores.argmax(1)))
-            yield pa.record_batch([piece.column("doc_id"), names, pa.array(scores.max(1)), piece.column("letters")], ["doc_id", "lang_pred", "score", "letters"])
+    @F.arrow_udf("struct<name: string, score: double>")
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            scores = text_scores(net, texts)
+            yield pa.StructArray.from_arrays([pa.array(net.languages).take(pa.array(scores.argmax(1))), pa.array(scores.max(1))], ["name", "score"])
 
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    text = F.col("text").cast("string")
     if net is None:
-        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(apply, f"doc_id {kind}, lang_pred string, score double, letters boolean")
-    return found.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"), F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    rows = docs.withColumn("language", apply(text)).withColumns({"lang_pred": F.when(letters, F.col("language.name")).otherwise(UNDETERMINED), "score": F.when(letters, F.col("language.score")).otherwise(0.0)})
+    return rows.drop("language")
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 3) -> F.Column:

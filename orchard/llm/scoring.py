@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.llm.components import stored
 from orchard.llm.language import held_out
 from orchard.llm.matching import runs
 from orchard.llm.words import groups, mix, pack, pieces, split_words, unpack
@@ -147,7 +148,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     docs, training = (d.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) for d in (docs, training))
     n_groups = groups(docs)
-    learned = count_ngrams(training, n_groups).checkpoint()
+    learned = stored(count_ngrams(training, n_groups))
     segments = {r.group: bytes(r.segment) for r in learned.select("group", "segment").toLocalIterator()}
     counts = learned.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     n_all, n_distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
