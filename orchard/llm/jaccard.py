@@ -71,8 +71,7 @@ def _shared_grams(docs: DataFrame, n: int, n_groups: int) -> DataFrame:
     def group_of(grams: np.ndarray) -> np.ndarray:
         return (mix(grams) % np.uint64(n_groups)).astype(np.int64)
 
-    found = find_matches(docs, pairs, group_of, smaller_only=False)
-    return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("grams"))
+    return find_matches(docs, pairs, group_of, n_groups, smaller_only=False).withColumnRenamed("keys", "grams")
 
 
 def _families(sets: DataFrame, percent: int) -> DataFrame:

@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orchard.llm.words import pack, unpack
+from orchard.llm.words import mix, pack, unpack
 
 _DEALT = "group long, settled boolean, keys binary, many binary, slot binary, ids binary"
-_FOUND = "doc_id long, keys array<long>"
+_MET = "part long, keys binary, ids binary, n binary"
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,12 +29,13 @@ def find_matches(
     docs: DataFrame,
     pairs: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],
     group_of: Callable[[np.ndarray], np.ndarray],
+    n_groups: int,
     smaller_only: bool,
 ) -> DataFrame:
-    """Keys of each document that another document has as well: (doc_id, keys), several rows a document.
+    """Keys of each document that another document has as well: (doc_id, keys), a row for each with any.
 
     ``pairs`` turns Arrow batches into pieces of (keys, ids), distinct and in order;
-    ``group_of`` gives the group of each key. With ``smaller_only`` a key counts only for
+    ``group_of`` gives the group of each key, of ``n_groups``. With ``smaller_only`` a key counts only for
     documents that are not the one with the smallest doc_id among those that have it.
     """
 
@@ -74,10 +75,27 @@ def find_matches(
             match = ids > np.repeat(np.minimum.reduceat(ids, start), n) if smaller_only else (np.repeat(n, n) > 1) & (many == 0)
             found.append((keys[match], ids[match], many[match]))
         keys, ids, _ = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(ids, kind="stable")
+        part = (mix(ids.view(np.uint64)) % np.uint64(n_groups)).astype(np.int64)
+        order = np.lexsort((ids, part))
+        keys, ids, part = keys[order], ids[order], part[order]
+        rows = []
+        for a, k in zip(*runs(part), strict=True):
+            start, n = runs(ids[a : a + k])
+            rows.append((int(part[a]), pack(keys[a : a + k]), pack(ids[a + start].view(np.uint64), True), pack(n.astype(np.uint32))))
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3), strict=True)], ["part", "keys", "ids", "n"])
+
+    def gather(part: pa.Table) -> pa.Table:
+        rows = part.to_pylist()
+        keys = np.concatenate([unpack(r["keys"], np.uint64) for r in rows])
+        ids = np.concatenate([np.repeat(unpack(r["ids"], np.uint64, True), unpack(r["n"], np.uint32)) for r in rows]).view(np.int64)
+        order = np.lexsort((keys, ids))
         keys, ids = keys[order], ids[order]
+        new = (np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(ids, prepend=ids[:1]) != 0)
+        keys, ids = keys[new], ids[new]
         start, _ = runs(ids)
         lists = pa.ListArray.from_arrays(np.append(start, len(ids)).astype(np.int32), keys.view(np.int64))
         return pa.table({"doc_id": ids[start], "keys": lists})
 
-    return docs.mapInArrow(deal, _DEALT).groupBy("group").applyInArrow(meet, _FOUND)
+    met = docs.mapInArrow(deal, _DEALT).groupBy("group").applyInArrow(meet, _MET)
+    return met.groupBy("part").applyInArrow(gather, "doc_id long, keys array<long>")

@@ -70,7 +70,7 @@ def _heavy_prefixes(docs: DataFrame, span: int, n_groups: int) -> np.ndarray:
 def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
     """Spans of ``docs`` (doc_id long, text) that also start in a document with a smaller doc_id.
 
-    Returns (doc_id, keys), the path codes of such spans; a document may have several rows.
+    Returns (doc_id, keys), the path codes of such spans, for each document that has any.
     """
     n_groups = groups(docs)
     heavy = _heavy_prefixes(docs, span, n_groups)
@@ -82,7 +82,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
         group[longer] = (mix(path[longer]) % np.uint64(n_groups)).astype(np.int64)
         return group
 
-    return find_matches(docs, lambda batches: _leaves(batches, span), subtree, smaller_only=True)
+    return find_matches(docs, lambda batches: _leaves(batches, span), subtree, n_groups, smaller_only=True)
 
 
 def drop_repeated_passages(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
@@ -95,7 +95,7 @@ def drop_repeated_passages(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame
     to each other; rows without doc_id count together as the last document.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    repeats = repeated_spans(rows, span).groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("paths"))
+    repeats = repeated_spans(rows, span).withColumnRenamed("keys", "paths")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
