@@ -30,8 +30,8 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: A lone blank between two words always starts a pre-token, which lies within its word.
 WORD_STARTS = r"(?<=\S)(?= \S)"
 #: Distinct words that a task remembers before it starts afresh, and bytes of text it takes at once.
-REMEMBERED = 500_000
-PIECE_BYTES = 32 << 20
+REMEMBERED = 200_000
+PIECE_BYTES = 12 << 20
 
 
 class _Numbers(dict):
@@ -166,38 +166,40 @@ def load_model(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
-    """Token ids of each text: (doc_id, ids), with ``decoded`` also the text that the ids give back.
+def _encoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[tuple[pa.Array, list[np.ndarray], ByteBpe]]:
+    bpe = ByteBpe(model)
+    for piece in pieces(batches, limit=PIECE_BYTES):
+        yield piece.column("doc_id"), bpe.encode(piece.column("text").to_pylist()), bpe
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def encode_documents(docs: DataFrame, model: str) -> DataFrame:
+    """Token ids of each text: (doc_id, ids).
 
     ``docs`` has doc_id and text; other columns are not read. A null or empty text has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(shared.value)
-        for piece in pieces(batches, limit=PIECE_BYTES):
-            ids = bpe.encode(piece.column("text").to_pylist())
+        for doc_id, ids, _ in _encoded(batches, shared.value):
             at = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            columns = [piece.column("doc_id"), pa.ListArray.from_arrays(at, np.concatenate(ids))]
-            if decoded:
-                columns.append(pa.array(map(bpe.decode, ids), pa.string()))
-            yield pa.record_batch(columns, ["doc_id", "ids", "decoded"][: len(columns)])
+            yield pa.record_batch([doc_id, pa.ListArray.from_arrays(at, np.concatenate(ids))], ["doc_id", "ids"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * decoded)
+    return _texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Encode all documents and decode them again: token counts and digests of ids and text."""
+    shared = spark.sparkContext.broadcast(load_model())
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            at = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy())))
-            raw = ids.flatten().to_numpy().astype("<u4")
-            hashes = [sha256(raw[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.diff(at)), pa.array(hashes, pa.string()), batch.column("decoded_sha256")], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    tokens = encode_documents(spark.read.parquet(f"{tables}/documents.parquet"), load_model(), decoded=True)
-    tokens = tokens.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return tokens.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        for doc_id, ids, bpe in _encoded(batches, shared.value):
+            hashes = [sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids]
+            decoded = [sha256(bpe.decode(x).encode()).hexdigest() for x in ids]
+            yield pa.record_batch([doc_id, pa.array(map(len, ids), pa.int64()), pa.array(hashes), pa.array(decoded)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = _texts(spark.read.parquet(f"{tables}/documents.parquet"))
+    return docs.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
