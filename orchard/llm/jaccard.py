@@ -20,7 +20,7 @@ from orchard.llm.matching import find_matches, runs
 from orchard.llm.words import groups, mix, pieces, run_hashes, split_words
 
 #: Documents on either side of a block of the product, and n-grams taken at once.
-BLOCK_DOCS = 2048
+BLOCK_DOCS = 512
 BLOCK_GRAMS = 4096
 #: N-grams are known by 48 bits; above them stands the number of their text in a piece.
 _GRAM_BITS = np.uint64(48)
