@@ -30,7 +30,7 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: A lone blank between two words always starts a pre-token, which lies within its word.
 WORD_STARTS = r"(?<=\S)(?= \S)"
 #: Distinct words that a task remembers before it starts afresh, and bytes of text it takes at once.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 PIECE_BYTES = 12 << 20
 
 
