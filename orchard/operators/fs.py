@@ -80,9 +80,13 @@ class HadoopFS:
         self._fs.mkdirs(self._p(path))
 
     def delete(self, path: str) -> None:
-        self._fs.delete(self._p(path), True)
+        """Delete a folder or file; a refusal is an error, a missing path is not."""
+        if not self._fs.delete(self._p(path), True) and self.exists(path):
+            raise OSError(f"delete refused: {path}")
 
     def rename(self, src: str, dst: str) -> None:
+        if self.exists(dst):  # else the folder would land inside the existing one
+            raise FileExistsError(dst)
         parent = self._p(dst).getParent()
         if parent is not None:
             self._fs.mkdirs(parent)

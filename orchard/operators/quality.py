@@ -19,26 +19,16 @@ def _comparable(name: str, dtype: T.DataType) -> Column:
     return c
 
 
-def duplicate_rows(df: DataFrame, key: str, max_broadcast_keys: int = 2_000_000) -> DataFrame:
+def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     """Rows occurring more than once, all columns equal: ``key`` and ``copies``.
 
-    Nulls match nulls and lists and maps match element by element (maps by
-    their sorted entries). First the keys that occur at least twice are
-    found on the key column alone; if there are few enough, only their rows
-    are grouped on every column, via a broadcast semi-join, so the wide rows
-    of unique keys never cross a shuffle. Otherwise every row is grouped.
-    Counting is a partial aggregate either way, so a row copied very many
-    times costs one row per task.
+    Nulls match nulls, in the key too, and lists and maps match element by
+    element (maps by their sorted entries). Counting is a partial aggregate,
+    so a row copied very many times costs one row per task.
     """
-    repeated = df.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
-    n_keys = repeated.count()
-    rows = df
-    if n_keys <= max_broadcast_keys:
-        rows = df.join(F.broadcast(repeated.select(key)), key, "left_semi")
     groups = [_comparable(f.name, f.dataType).alias(f"__c{i}") for i, f in enumerate(df.schema.fields)]
-    key_index = df.columns.index(key)
-    counted = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.where(F.col("copies") >= 2).select(F.col(f"__c{key_index}").alias(key), "copies")
+    counted = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where("copies >= 2").select(F.col(f"__c{df.columns.index(key)}").alias(key), "copies")
 
 
 def wallclock_micros_utc(c: Column) -> Column:
@@ -68,26 +58,16 @@ def late_rows(df: DataFrame, event: str, arrival: str, start: str, end: str, gra
         F.count(F.lit(1)).alias("n_late"), F.max(delay).cast("double").alias("max_delay_hours"))
 
 
-def approx_distinct_per_unit(rows: DataFrame, unit: Column, value: str, rsd: float = 0.01,
-                             exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct ``value`` per unit, exact for small units.
+def approx_distinct_per_unit(rows: DataFrame, unit: Column, value: str, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct ``value`` per unit: ``dt`` and ``approx_users``.
 
-    HyperLogLog++ (``approx_count_distinct``) gives every unit's estimate in
-    one pass with a few KB of state per unit. Units whose estimate is under
-    ``exact_below`` are then counted exactly on their rows only (the list of
-    such units is bounded by the number of units), so small counts carry no
-    sketch error. Returns ``dt`` and ``approx_users``.
+    One pass with a theta sketch per unit. A sketch keeps up to
+    ``2 ** log_entries`` hashes and is exact as long as they suffice; beyond
+    that its relative error is about ``1 / sqrt(2 ** log_entries)``.
     """
-    labelled = rows.where(col(value).isNotNull()).withColumn("__unit", unit)
-    est = labelled.groupBy("__unit").agg(F.approx_count_distinct(col(value), rsd).alias("est"))
-    small = [r["__unit"] for r in est.where(F.col("est") < exact_below).select("__unit").collect()]
-    if not small:
-        return est.select(F.col("__unit").alias("dt"), F.col("est").cast("bigint").alias("approx_users"))
-    exact = (labelled.where(F.col("__unit").isin(small))
-             .groupBy("__unit").agg(F.countDistinct(col(value)).alias("exact")))
-    return (est.join(F.broadcast(exact), "__unit", "left")
-            .select(F.col("__unit").alias("dt"),
-                    F.coalesce("exact", "est").cast("bigint").alias("approx_users")))
+    sketch = F.theta_sketch_agg(col(value), log_entries)
+    return (rows.where(col(value).isNotNull()).groupBy(unit.alias("dt"))
+            .agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_users")))
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:

@@ -94,24 +94,29 @@ def _relative(fs: HadoopFS, root: str, paths: list[str]) -> set[str]:
     return {p[len(base):] for p in paths if p.startswith(base)}
 
 
+def _aside(root: str, layout: Layout, values: Sequence[str]) -> str:
+    """Where a unit's former folder waits while the new one is put in place."""
+    return join(root, "_replaced", *layout.segments(values))
+
+
 def unit_states(spark: SparkSession, root: str, layout: Layout,
                 units: Sequence[Sequence[str]]) -> list[UnitState]:
-    """State of each requested unit, from one glob for markers and one for leaves."""
+    """State of each requested unit; other units are not listed.
+
+    A unit whose replacement was cut short gets its former folder back.
+    """
     fs = HadoopFS(spark, root)
-    depth = ["*"] * len(layout.keys)
-    markers = _relative(fs, root, fs.glob(join(root, *depth, MARKER)))
-    leaves = _relative(fs, root, fs.glob(join(root, *depth)))
-    out = []
-    for values in units:
-        rel = "/".join(layout.segments(values))
-        if f"{rel}/{MARKER}" in markers:
-            state = "complete"
-        elif rel in leaves:
-            state = "partial"
-        else:
-            state = "absent"
-        out.append(UnitState(tuple(values), layout.leaf(root, values), state))
-    return out
+    replacing = fs.exists(join(root, "_replaced"))
+
+    def state(values: Sequence[str]) -> UnitState:
+        leaf = layout.leaf(root, values)
+        if replacing and fs.exists(_aside(root, layout, values)) and not fs.exists(join(leaf, MARKER)):
+            fs.delete(leaf)
+            fs.rename(_aside(root, layout, values), leaf)
+        found = "complete" if fs.exists(join(leaf, MARKER)) else "partial" if fs.exists(leaf) else "absent"
+        return UnitState(tuple(values), leaf, found)
+
+    return _run_all(state, units)
 
 
 def cap_files(df: DataFrame, keys: Sequence[str], max_files: int) -> DataFrame:
@@ -165,12 +170,16 @@ def _schema_only_file(spark: SparkSession, schema: T.StructType, folder: str, fm
 
 
 def write_units(df: DataFrame, root: str, layout: Layout, units: Sequence[Sequence[str]], *,
-                max_files: int = 0, fmt: str = "orc", options: dict | None = None) -> None:
+                max_files: int = 0, fmt: str = "orc", options: dict | None = None,
+                expected: dict[tuple[str, ...], int] | None = None) -> None:
     """Write the rows of ``units`` and seal each unit with ``_SUCCESS``.
 
     ``df`` must carry the unit columns as strings; they become folder names
     and are not stored in the data files. The caller passes only pending
-    units; an existing leaf of a passed unit is replaced as a whole.
+    units; an existing leaf of a passed unit is replaced as a whole. It is
+    moved aside first and deleted once the new one is sealed; on an error it
+    comes back. With ``expected`` row counts per unit, nothing is replaced
+    unless the new files hold exactly these.
     """
     units = [tuple(u) for u in units]
     if not units:
@@ -193,48 +202,56 @@ def write_units(df: DataFrame, root: str, layout: Layout, units: Sequence[Sequen
          .partitionBy(*keys).save(staging))
         depth = ["*"] * len(keys)
         staged = _relative(fs, staging, fs.glob(join(staging, *depth)))
-        existing = _relative(fs, root, fs.glob(join(root, *depth)))
+        if expected is not None:
+            present = [u for u in units if "/".join(f"{k}={v}" for k, v in zip(keys, u)) in staged]
+            new = count_units(spark, staging, Layout(layout.keys), present, fmt)
+            if any(new.get(u, 0) != expected.get(u, 0) for u in units):
+                raise OSError(f"rows written to {staging} differ from those expected")
         plan = []
         for values in units:
             staged_rel = "/".join(f"{k}={v}" for k, v in zip(keys, values))
-            plan.append((values, "/".join(layout.segments(values)) in existing,
-                         staged_rel if staged_rel in staged else None))
+            plan.append((values, staged_rel if staged_rel in staged else None))
         empty_file = None
-        if any(src is None for _, _, src in plan):
+        if any(src is None for _, src in plan):
             empty_file = _schema_only_file(spark, data_schema, join(staging, "_empty"), fmt, opts)
 
         def place(item):
-            values, exists, src = item
-            leaf = layout.leaf(root, values)
-            if exists:
-                fs.delete(leaf)
-            if src is not None:
-                fs.rename(join(staging, src), leaf)
-            else:
-                fs.mkdirs(leaf)
-                fs.copy(empty_file, join(leaf, "part-00000-empty." + fmt))
-            fs.touch(join(leaf, MARKER))
+            values, src = item
+            leaf, aside = layout.leaf(root, values), _aside(root, layout, values)
+            if fs.exists(leaf):
+                fs.delete(aside)
+                fs.rename(leaf, aside)
+            try:
+                if src is not None:
+                    fs.rename(join(staging, src), leaf)
+                else:
+                    fs.mkdirs(leaf)
+                    fs.copy(empty_file, join(leaf, "part-00000-empty." + fmt))
+                fs.touch(join(leaf, MARKER))
+            except BaseException:
+                if fs.exists(aside):
+                    fs.delete(leaf)
+                    fs.rename(aside, leaf)
+                raise
+            fs.delete(aside)
 
         _run_all(place, plan)
     finally:
         fs.delete(staging)
 
 
-def _run_all(fn, items, threads: int = 32) -> None:
+def _run_all(fn, items, threads: int = 32) -> list:
     """Apply a metadata operation to every item from a few threads; re-raise the first error.
 
-    Renames and marker writes are independent per unit, and on object stores
-    each is a round trip, so they are issued concurrently. All items of one
-    call finish before the caller moves on.
+    Such operations are independent per unit, and on object stores each is a
+    round trip, so they are issued concurrently. All items of one call finish
+    before the caller moves on.
     """
     items = list(items)
-    if len(items) <= 1:
-        for it in items:
-            fn(it)
-        return
+    if not items:
+        return []
     with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
-        for fut in [pool.submit(fn, it) for it in items]:
-            fut.result()
+        return [done.result() for done in [pool.submit(fn, it) for it in items]]
 
 
 def read_units(spark: SparkSession, root: str, layout: Layout, units: Sequence[Sequence[str]],
@@ -262,6 +279,17 @@ def read_units(spark: SparkSession, root: str, layout: Layout, units: Sequence[S
     return df.withColumns({k: F.regexp_extract(path, pattern, i + 1) for i, k in enumerate(keys)})
 
 
+def count_units(spark: SparkSession, root: str, layout: Layout, units: Sequence[Sequence[str]],
+                fmt: str = "orc") -> dict[tuple[str, ...], int]:
+    """Rows stored in each of the given unit folders. Rows are counted per file, so only paths are parsed."""
+    if not units:
+        return {}
+    files = (spark.read.format(fmt).load([layout.leaf(root, u) for u in units])
+             .groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("n")))
+    values = [F.regexp_extract("path", layout.path_pattern(), i + 1).alias(f"k{i}") for i in range(len(layout.keys))]
+    return {tuple(r)[:-1]: r.n for r in files.groupBy(*values).agg(F.sum("n").alias("n")).collect()}
+
+
 def data_files_per_unit(spark: SparkSession, root: str, layout: Layout,
                         units: Sequence[Sequence[str]]) -> dict[tuple[str, ...], int]:
     """Number of data files (not markers, checksums or hidden files) in each leaf."""
@@ -277,7 +305,8 @@ def write_sealed(df: DataFrame, leaf: str, *, max_files: int = 0, fmt: str = "or
                  options: dict | None = None) -> None:
     """Write one unpartitioned unit; Spark's committer creates ``_SUCCESS`` last.
 
-    A partial leaf is deleted first. A file cap repartitions instead of
+    An unmarked leaf is taken for an interrupted run's and deleted first; a
+    complete one is an error. A file cap repartitions instead of
     coalescing, so the read side keeps its parallelism.
     """
     if isinstance(max_files, bool) or not isinstance(max_files, int):
@@ -285,8 +314,9 @@ def write_sealed(df: DataFrame, leaf: str, *, max_files: int = 0, fmt: str = "or
     if max_files < 0:
         raise ValueError(f"max_files must be 0 (no cap) or positive: {max_files}")
     fs = HadoopFS(df.sparkSession, leaf)
-    if fs.exists(leaf):
-        fs.delete(leaf)
+    if fs.exists(join(leaf, MARKER)):
+        raise FileExistsError(f"{leaf} is complete")
+    fs.delete(leaf)
     shaped = df.repartition(max_files) if max_files > 0 else df
     opts = {k: v for k, v in (options or {}).items()
             if k != "mapreduce.fileoutputcommitter.marksuccessfuljobs"}

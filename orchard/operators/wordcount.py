@@ -69,48 +69,22 @@ def text_totals(lines: DataFrame, column: str = "value") -> DataFrame:
 def heavy_hitters(lines: DataFrame, support: float, error: float, column: str = "value") -> DataFrame:
     """Tokens whose share of all tokens may reach ``support``, with approximate counts.
 
-    One pass with mergeable Misra-Gries summaries: each task counts the tokens
-    of its Arrow batches, keeps at most ``k = ceil(1 / error)`` counters
-    (subtracting the (k+1)-th largest count whenever it has more), and emits
-    them with its token total. Summed over tasks, an estimate undercounts the
-    true count by at most ``error * N`` and never overcounts. Reporting
-    estimates of at least ``(support - error) * N`` therefore includes every
-    token with a true share of ``support`` or more, and nothing whose true
-    share is below ``support - error``.
-
-    Candidates are cut to the largest ``1 / (support - error)`` + 1 estimates,
-    which cannot lose a reportable token, so the final threshold step works
-    on a bounded set.
+    One pass with Spark's frequent-items sketch, which tracks enough items to
+    keep counts within ``error`` of all tokens. Reporting estimates of at
+    least ``(support - error)`` of all tokens therefore includes every token
+    with a true share of ``support`` or more. No more than
+    ``1 / (support - error)`` tokens can have such a share.
     """
     if not (0 < error < support <= 1):
         raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(round(1 / error, 9))
-    threshold_share = support - error
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            words = pdf["word"]
-            total += len(words)
-            counters = counters.add(words.value_counts(), fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"word": counters.index.astype(object), "n": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    words = split_words(lines, column, pos=None)
-    summaries = words.mapInPandas(summarise, schema)
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    max_reported = int(1 // threshold_share) + 2
-    candidates = merged.orderBy(F.desc("n")).limit(max_reported)
-    total = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy())
-    with_total = candidates.withColumn("total", total)
-    return (with_total.where(F.col("word").isNotNull()
-                             & (F.col("n") >= F.lit(threshold_share) * F.col("total")))
-            .select("word", F.col("n").alias("approx_count")))
+    least = support - error
+    tracked = min(1_000_000, math.ceil(20 / error))
+    most = min(tracked, math.ceil(1 / least) + 1)
+    found = split_words(lines, column, pos=None).agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(tracked)).alias("top"),
+        F.count("word").alias("total"))
+    top = found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(least) * F.col("total"))
+    return top.select(F.col("t.item").alias("word"), F.col("t.count").alias("approx_count"))
 
 
 def write_text_pairs(counts: DataFrame, path: str, word: str = "word", count: str = "count") -> None:

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from orchard.functions.columns import col, is_malformed_wallclock, project_schema, schema_names, widen_ints
 from orchard.functions.ranges import DayRange, as_ranges, assign_day, day_text, parse_day, requested_days
-from orchard.operators.fs import check_name, join
-from orchard.operators.units import Layout, read_units, unit_states, write_sealed, write_units
+from orchard.operators.fs import HadoopFS, check_name, join
+from orchard.operators.units import MARKER, Layout, count_units, read_units, unit_states, write_sealed, write_units
 
 _TMP_KEY = "__orchard_unit_day"
 
@@ -120,16 +120,18 @@ def export_daily(source: DataFrame, ranges, root: str, name: str, *, schema=None
         rows = daily_rows(source, req, pend_days, time_zone)
         write_units(rows, req.target, req.layout, [s.values for s in pending],
                     max_files=req.max_files, fmt=fmt, options=options)
-    if quarantine:
-        write_sealed(unplaceable_rows(source, req.ranges), join(root, f"{name}_quarantine"),
-                     fmt=fmt, options=options)
+    if quarantine:  # a folder for each requested window, written once
+        window = "_".join([day_text(min(r.start for r in req.ranges)), day_text(max(r.end for r in req.ranges))])
+        folder = join(root, f"{name}_quarantine", f"window={window}")
+        if not HadoopFS(spark, folder).exists(join(folder, MARKER)):
+            write_sealed(unplaceable_rows(source, req.ranges), folder, fmt=fmt, options=options)
     status = {"partial": "rebuilt", "absent": "written", "complete": "skipped"}
     report = spark.createDataFrame([(s.values[0], status[s.state]) for s in states],
                                    "dt string, status string")
     if not pending:
         return report.withColumn("n_rows", F.lit(None).cast("bigint"))
-    counts = (read_units(spark, req.target, req.layout, [s.values for s in pending])
-              .groupBy(F.col(req.key).alias("dt")).agg(F.count(F.lit(1)).alias("n")))
+    counts = count_units(spark, req.target, req.layout, [s.values for s in pending], fmt)
+    counts = spark.createDataFrame([(*u, n) for u, n in counts.items()], "dt string, n bigint")
     return (report.join(F.broadcast(counts), "dt", "left")
             .select("dt", "status",
                     F.when(F.col("status") == "skipped", F.lit(None).cast("bigint"))

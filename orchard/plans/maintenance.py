@@ -8,19 +8,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators.units import Layout, data_files_per_unit, read_units, unit_states, write_units
+from orchard.operators.units import Layout, count_units, data_files_per_unit, read_units, unit_states, write_units
 
 
 def compact_units(spark: SparkSession, root: str, layout: Layout, units: Sequence[Sequence[str]],
                   max_files: int, fmt: str = "orc") -> DataFrame:
     """Rewrite complete unit folders into at most ``max_files`` data files each.
 
-    The rows of all units are read and written again in one job, into a
-    staging folder; each folder is then replaced and sealed last, as for a
-    fresh export, so a failure never leaves a marked folder with partial
-    rows. Units that are not complete are left alone. Returns the unit
-    values, ``n_rows`` (rows before, equal to rows after) and ``n_files``
-    after.
+    Units are read and written again in one job for each schema among them, so
+    no column is lost. Nothing is replaced unless the new files hold as many
+    rows, and a former folder goes only after the new one is sealed. Units
+    that are not complete are left alone. Returns the unit values, ``n_rows``
+    and ``n_files`` after.
     """
     if max_files < 1:
         raise ValueError("compaction needs a positive file cap")
@@ -30,11 +29,13 @@ def compact_units(spark: SparkSession, root: str, layout: Layout, units: Sequenc
     if not done:
         return spark.createDataFrame([], ", ".join(f"`{k}` string" for k in keys)
                                      + ", n_rows bigint, n_files bigint")
-    before = {tuple(r[k] for k in keys): r["n"] for r in
-              read_units(spark, root, layout, done, fmt=fmt).groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = read_units(spark, root, layout, done, fmt=fmt)
-    write_units(rows, root, layout, done, max_files=max_files, fmt=fmt)
+    before = count_units(spark, root, layout, done, fmt)
+    by_schema: dict[str, list] = {}
+    for u in done:
+        by_schema.setdefault(spark.read.format(fmt).load(layout.leaf(root, u)).schema.json(), []).append(u)
+    for units_alike in by_schema.values():
+        rows = read_units(spark, root, layout, units_alike, fmt=fmt)
+        write_units(rows, root, layout, units_alike, max_files=max_files, fmt=fmt, expected=before)
     files = data_files_per_unit(spark, root, layout, done)
     table = [(*u, before.get(tuple(u), 0), files[tuple(u)]) for u in done]
     return spark.createDataFrame(table, ", ".join(f"`{k}` string" for k in keys)

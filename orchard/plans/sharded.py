@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.functions.columns import project_schema
+from orchard.functions.columns import col, schema_names, widen_ints
 from orchard.functions.ranges import DayRange, assign_day, day_text
 from orchard.operators.fs import check_name, join
 from orchard.operators.shards import align, combine_schemas
-from orchard.operators.units import Layout, read_units, unit_states, write_units
+from orchard.operators.units import Layout, count_units, read_units, unit_states, write_units
 from orchard.sources.tables import TableReader, catalog_reader
 
 _TMP_KEY = "__orchard_unit_day"
@@ -35,7 +35,9 @@ def export_shards_daily(spark: SparkSession, tables: Sequence[str], time_range,
     ``dt``, ``shard``, ``status`` (``skipped``, ``rebuilt``, ``written`` or
     ``failed``), ``n_rows`` read back (null when skipped or failed) and
     ``error`` (why a shard failed). Tables are resolved with ``read``, by
-    default through the session catalog.
+    default through the session catalog. ``schema`` lists the columns to keep,
+    for all shards or, as a dict, for each; it need not hold the time column,
+    and a column that a shard lacks is null there.
     """
     read = read or catalog_reader(spark)
     if on_error not in ("raise", "continue"):
@@ -58,20 +60,26 @@ def export_shards_daily(spark: SparkSession, tables: Sequence[str], time_range,
     lay = Layout((key, shard_key), layout)
     target = join(root, name)
 
+    lists = {t: schema_names(schema.get(t) if isinstance(schema, dict) else schema) for t in tables}
     errors: dict[str, str] = {}
+    sources: dict[str, DataFrame] = {}
     resolved: list[tuple[str, DataFrame]] = []
     for t in tables:
         try:
-            df = project_schema(read(t), schema)
-            if r.column not in df.columns:
+            df = sources[t] = read(t)
+            if r.column not in df.columns:  # resolves the table, so a missing one fails here
                 raise ValueError(f"range column {r.column!r} not in shard {t!r}")
-            df.schema  # resolve now, so a missing table fails here
-            resolved.append((t, df))
+            resolved.append((t, df.select(*[col(n) for n in lists[t] or df.columns if n in df.columns])))
         except Exception as exc:
             if on_error == "raise":
                 raise
             errors[t] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
+    unknown = {n for names in lists.values() for n in names} - {c for df in sources.values() for c in df.columns}
+    if unknown and not errors:
+        raise ValueError(f"columns in no shard: {sorted(unknown)}")
     combined = combine_schemas(resolved)
+    listed = list(dict.fromkeys(n for names in lists.values() for n in names))
+    combined.fields.sort(key=lambda f: listed.index(f.name) if f.name in listed else len(listed))
     for t, exc in combined.conflicts.items():
         if on_error == "raise":
             raise exc
@@ -87,7 +95,8 @@ def export_shards_daily(spark: SparkSession, tables: Sequence[str], time_range,
     pending = {t: [d for d in days if states[(day_text(d), t)].state != "complete"] for t, _ in good}
 
     def rows_of(t: str, df: DataFrame) -> DataFrame:
-        labelled = assign_day(df, [r], key=_TMP_KEY, days=pending[t], time_zone=time_zone)
+        labelled = assign_day(sources[t], [r], key=_TMP_KEY, days=pending[t], time_zone=time_zone)
+        labelled = widen_ints(labelled.select(*[col(c) for c in df.columns], _TMP_KEY))
         return (align(labelled, combined.fields + [labelled.schema[_TMP_KEY]])
                 .withColumnRenamed(_TMP_KEY, key).withColumn(shard_key, F.lit(t)))
 
@@ -106,6 +115,8 @@ def export_shards_daily(spark: SparkSession, tables: Sequence[str], time_range,
             if on_error == "raise":
                 raise
             for t, df in todo:
+                own = unit_states(spark, target, lay, [(day_text(d), t) for d in pending[t]])
+                pending[t] = [d for d, s in zip(pending[t], own) if s.state != "complete"]  # some were sealed
                 try:
                     write([(t, df)])
                 except Exception as exc:
@@ -124,9 +135,8 @@ def export_shards_daily(spark: SparkSession, tables: Sequence[str], time_range,
     written = [(day_text(d), t) for t, _ in todo if t not in errors for d in pending[t]]
     if not written:
         return report.select("dt", "shard", "status", F.lit(None).cast("bigint").alias("n_rows"), "error")
-    counts = (read_units(spark, target, lay, written)
-              .groupBy(F.col(key).alias("dt"), F.col(shard_key).alias("shard"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts = count_units(spark, target, lay, written, fmt)
+    counts = spark.createDataFrame([(*u, n) for u, n in counts.items()], "dt string, shard string, n bigint")
     n_rows = (F.when(F.col("status").isin("skipped", "failed"), F.lit(None).cast("bigint"))
               .otherwise(F.coalesce("n", F.lit(0).cast("bigint"))))
     return (report.join(F.broadcast(counts), ["dt", "shard"], "left")

@@ -16,8 +16,7 @@ def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_text_numbered(spark: SparkSession, path: str | list[str], max_broadcast_splits: int = 200_000
-                       ) -> DataFrame:
+def scan_text_numbered(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines with their file and 1-based line number within that file.
 
     Lines end at a line feed only; one carriage return right before it is
@@ -28,8 +27,7 @@ def scan_text_numbered(spark: SparkSession, path: str | list[str], max_broadcast
     a split are consecutive and in file order within a task), then the
     number of lines in the earlier splits of the same file is added. Only
     the small table of splits (one row per split) is aggregated and windowed
-    per file; it is broadcast back when it is small enough, and joined by
-    shuffle otherwise.
+    per file, and joined back.
     """
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("file_path"),
@@ -41,9 +39,7 @@ def scan_text_numbered(spark: SparkSession, path: str | list[str], max_broadcast
     per_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(per_file), F.lit(0)))
-    n_splits = offsets.count()
-    side = F.broadcast(offsets) if n_splits <= max_broadcast_splits else offsets
-    numbered = lines.join(side, ["file_path", "block_start"])
+    numbered = lines.join(offsets, ["file_path", "block_start"])
     return numbered.select("file_path",
                            (F.col("before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
                            "value")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.ranges import DayRange, day_text
-from orchard.operators.units import Layout, data_files_per_unit
+from orchard.operators.fs import HadoopFS, join
+from orchard.operators.units import MARKER, Layout, data_files_per_unit
 from orchard.plans.daily import backfill_in_batches, export_daily, read_daily
-from orchard.operators.fs import join
 from orchard.warehouse.tables import ORDERS_V1, WINDOW_END, WINDOW_START, export_root, read_table
 
 DAILY_NAME = "trade_orders_daily"
@@ -47,6 +47,38 @@ def daily_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("dt", "n_rows")
 
 
+def check_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submit sound and unsound export requests; only sound ones may leave day folders.
+
+    Returns ``request``, ``outcome`` (``ok`` or ``error``) and ``n_days``, the
+    complete day folders found under the request's own root afterwards.
+    """
+    sound = {"start": "2024-03-05", "end": "2024-03-08", "schema": "orders_v1", "key": "dt", "name": DAILY_NAME, "max_files": 0}
+    changes = {
+        "r1": {},
+        "r2": {"start": "2024-03-08", "end": "2024-03-05"},
+        "r3": {"end": "2024-03-05"},
+        "r4": {"start": "2024-3-5"},
+        "r5": {"key": "shop_id"},
+        "r6": {"schema": "orders_v9"},
+        "r7": {"name": ".."},
+        "r8": {"max_files": -1},
+    }
+    rows = []
+    for request, change in changes.items():
+        r = sound | change
+        root = export_root(spark, f"orders-request-{request}")
+        try:
+            export_daily(orders(spark, tables_dir), [("created", r["start"], r["end"])], root, r["name"],
+                         schema={"orders_v1": ORDERS_V1}[r["schema"]], key=r["key"], max_files=r["max_files"])
+            outcome = "ok"
+        except (KeyError, TypeError, ValueError):
+            outcome = "error"
+        sealed = [f for f in HadoopFS(spark, root).list_files(root) if f.path.endswith("/" + MARKER)]
+        rows.append((request, outcome, len(sealed)))
+    return spark.createDataFrame(rows, "request string, outcome string, n_days bigint")
+
+
 def unit_file_report(spark: SparkSession, root: str, report: DataFrame) -> DataFrame:
     """Add the number of data files in each day folder to a daily report."""
     days = [r.dt for r in report.select("dt").collect()]

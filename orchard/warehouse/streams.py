@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.ranges import DayColumn, filter_time_range
-from orchard.operators.fs import join
+from orchard.operators.fs import HadoopFS, join
 from orchard.operators.shards import combine_schemas
 from orchard.streaming.counts import read_changelog, running_counts, stream_word_count
 from orchard.streaming.exports import read_stream_output, stream_daily_export, stream_shards
@@ -23,12 +23,13 @@ from orchard.warehouse.tables import (PAY_FLOW_SHARDS, WINDOW_END, WINDOW_START,
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A source table as a file stream; its schema is taken from the table as it is now."""
     path = table_path(tables_dir, name)
-    folder, file_name = path.rsplit("/", 1)
-    reader = (spark.readStream.schema(read_table(spark, tables_dir, name).schema)
-              .option("pathGlobFilter", file_name))
+    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+    if HadoopFS(spark, path).is_file(path):  # a stream reads folders, so pick the one file in its folder
+        path, file_name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", file_name)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_orders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
