@@ -137,8 +137,8 @@ def learn_languages(docs: DataFrame, per_language: int = 500, languages: int = 2
     return train_network(windows, np.array([y for _, y in texts]), names)
 
 
-def identify_languages(docs: DataFrame, net: Network | None) -> DataFrame:
-    """``docs`` with the language of each whole text: lang_pred, and score, its probability.
+def identify_languages(docs: DataFrame, net: Network | None, name: str = "lang_pred", score: str = "score") -> DataFrame:
+    """``docs`` with the language of each whole text and its probability, in columns ``name`` and ``score``.
 
     Only text is read. A text that is null or has no letters gives ``und`` and 0, as does
     every text if nothing could be learned.
@@ -152,10 +152,11 @@ def identify_languages(docs: DataFrame, net: Network | None) -> DataFrame:
 
     text = F.col("text").cast("string")
     if net is None:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({name: F.lit(UNDETERMINED), score: F.lit(0.0)})
     letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    rows = docs.withColumn("language", apply(text)).withColumns({"lang_pred": F.when(letters, F.col("language.name")).otherwise(UNDETERMINED), "score": F.when(letters, F.col("language.score")).otherwise(0.0)})
-    return rows.drop("language")
+    rows = docs.withColumn("language_found", apply(text))
+    lang = F.when(letters, F.col("language_found.name")).otherwise(UNDETERMINED)
+    return rows.withColumns({name: lang, score: F.when(letters, F.col("language_found.score")).otherwise(0.0)}).drop("language_found")
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 3) -> F.Column:
