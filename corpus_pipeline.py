@@ -21,8 +21,8 @@ from orchard.llm.secrets import redact_secrets
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Set lang to the identified language; documents without any, such as empty ones, go."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = identify_languages(docs, learn_languages(docs), "found_lang", "found_score").where(F.col("found_lang") != UNDETERMINED)
+    return found.withColumn("lang", F.col("found_lang")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
