@@ -31,7 +31,7 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 WORD_STARTS = r"(?<=\S)(?= \S)"
 #: Distinct words that a task remembers before it starts afresh, and bytes of text it takes at once.
 REMEMBERED = 300_000
-PIECE_BYTES = 12 << 20
+PIECE_BYTES = 6 << 20
 
 
 class _Numbers(dict):
@@ -74,7 +74,7 @@ class ByteBpe:
         self.numbers, self.ids, self.at = _Numbers(), np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.sorted_pairs, pair), len(self.sorted_pairs) - 1)
         return np.where((self.sorted_pairs[at] == pair) & (left >= 0) & (right >= 0), self.by_pair[at], -1)
 
@@ -82,11 +82,11 @@ class ByteBpe:
         """Token ids of all words in a row, and how many each has."""
         raw = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum([0, *(len(w) + 1 for w in words)])[1 if words else 0 :]
-        symbol = np.full(ends[-1] + 1, -1, np.int64)  # -1 stands before, between and after words
+        symbol = np.full(ends[-1] + 1, -1, np.int32)  # -1 stands before, between and after words
         inside = np.ones(len(symbol), bool)
         inside[0] = inside[ends] = False
         symbol[inside] = self.byte_ids[raw]
-        after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+        after, before = np.arange(1, len(symbol) + 1, dtype=np.int32), np.arange(-1, len(symbol) - 1, dtype=np.int32)
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -102,7 +102,7 @@ class ByteBpe:
                     heapq.heappush(active, r)
                 index[r].append(at[a : a + n])
 
-        note(np.flatnonzero(inside))
+        note(np.flatnonzero(inside).astype(np.int32))
         while active:
             rank = heapq.heappop(active)
             at = np.sort(np.concatenate(index.pop(rank)))

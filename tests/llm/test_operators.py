@@ -40,7 +40,7 @@ def rows():
     for i in range(60, 75):  # near copies of one text, and a passage in several
         base = out[i % 3 + 4][1].split(" ")
         base[draw.randrange(len(base))] = "changed"
-        out.append([i, " ".join(base), "aa", "s0"])
+        out.append([i, " ".join(base), out[i % 3 + 4][2], "s0"])
         out[i - 50][1] += "\n" + shared + "\t" + prose("aa", 5)
     odd = [None, "", "  \t\n ", "Ähm é😀 　 x", "a", "1234 !!", shared * 300, out[5][1], out[5][1], "b " * 50]
     return out + [[100 + k, t, None, None] for k, t in enumerate(odd)]
