@@ -42,15 +42,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(base: int, n: int, _kept: dict = {}) -> np.ndarray:
-    if n <= PIECE_BYTES + 1:
-        if base not in _kept:
-            _kept[base] = _powers_of(base, PIECE_BYTES + 1)
-        return _kept[base][:n]
-    return _powers_of(base, n)
-
-
-def _powers_of(base: int, n: int) -> np.ndarray:
+def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
