@@ -46,11 +46,10 @@ def _filter_mask() -> np.ndarray:
 def _responses(net: Network, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Embedded windows, and the answer of each filter at each place (window, place, filter)."""
     x = net.embedding[windows]
-    places = windows.shape[1] - max(WIDTHS) + 1
-    answer = np.zeros((len(windows), places, len(net.bias)), np.float32)
-    for k, weights in enumerate(net.filters):
-        answer += x[:, k : k + places] @ weights
-    return x, answer
+    width, n_filters = len(net.filters), len(net.bias)
+    seen = np.lib.stride_tricks.sliding_window_view(x.reshape(len(x), -1), width * EMBEDDING, 1)[:, ::EMBEDDING]
+    answer = seen.reshape(-1, width * EMBEDDING) @ net.filters.reshape(-1, n_filters)
+    return x, answer.reshape(len(x), -1, n_filters)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -98,7 +97,7 @@ def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str],
     return Network(languages, *weights)
 
 
-def text_scores(net: Network, texts: pa.Array, at_once: int = 512) -> np.ndarray:
+def text_scores(net: Network, texts: pa.Array, at_once: int = 64) -> np.ndarray:
     """Probability of each language for each whole text, a row per text."""
     raw, at = text_bytes(texts)
     n = -(-np.diff(at) // WINDOW)

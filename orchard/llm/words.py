@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 #: Text handled at once in a task; a longer document is handled alone.
 PIECE_BYTES = 4 << 20
 PIECE_ROWS = 1 << 16
+#: Words hashed at once, so that what is held for each byte stays small.
+WORDS_AT_ONCE = 1 << 13
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -71,10 +73,14 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     before = np.concatenate(([False], inside[:-1]))
     start = np.flatnonzero(inside & (~before | edge[:-1]))
     end = np.flatnonzero(inside & (np.concatenate((~inside[1:], [True])) | edge[1:])) + 1
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_FOLDED_CODES if fold_case else _BYTE_CODES)[raw] * _powers(_BASE, len(raw)), out=total[1:])
-    inverse = pow(_BASE, -1, 1 << 64)
-    hashes = mix((total[end] - total[start]) * _powers(inverse, len(raw))[start])
+    codes, hashes = _FOLDED_CODES if fold_case else _BYTE_CODES, np.empty(len(start), np.uint64)
+    parts = [(slice(k, k + WORDS_AT_ONCE), start[k], end[k : k + WORDS_AT_ONCE][-1]) for k in range(0, len(start), WORDS_AT_ONCE)]
+    longest = max((last - first for _, first, last in parts), default=0)
+    powers, inverses = _powers(_BASE, longest), _powers(pow(_BASE, -1, 1 << 64), longest)
+    for words, first, last in parts:
+        total = np.zeros(last - first + 1, np.uint64)
+        np.cumsum(codes[raw[first:last]] * powers[: last - first], out=total[1:])
+        hashes[words] = mix((total[end[words] - first] - total[start[words] - first]) * inverses[start[words] - first])
     return Words(hashes, np.searchsorted(at, start, "right") - 1, start, end)
 
 
