@@ -18,15 +18,27 @@ from orchard.llm.language import UNDETERMINED, identify_languages, learn_languag
 from orchard.llm.mixing import training_order
 from orchard.llm.secrets import redact_secrets
 
+#: Texts go to Python workers in batches of about this many bytes, so that long ones don't fill an executor.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Set the session's limit on the bytes of a batch to BATCH_BYTES, unless it has one of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Set lang to the identified language; documents without any, such as empty ones, go."""
+    _bound_batches(spark)
     found = identify_languages(docs, learn_languages(docs), "found_lang", "found_score").where(F.col("found_lang") != UNDETERMINED)
     return found.withColumn("lang", F.col("found_lang")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of each group of near-duplicates (five-word runs, similarity 0.8) the document with the smallest doc_id stays."""
+    _bound_batches(spark)
     others = similar_documents(docs, n=5, percent=80).where("component_id < doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
@@ -43,6 +55,7 @@ def order_for_training(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document: doc_id and ids."""
+    _bound_batches(spark)
     return encode_documents(docs, load_model())
 
 
