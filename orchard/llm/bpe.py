@@ -12,6 +12,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import islice
@@ -30,8 +31,10 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: A lone blank between two words always starts a pre-token, which lies within its word.
 WORD_STARTS = r"(?<=\S)(?= \S)"
 #: Distinct words that a task remembers before it starts afresh, and bytes of text it takes at once.
-REMEMBERED = 300_000
-PIECE_BYTES = 4 << 20
+REMEMBERED = 200_000
+PIECE_BYTES = 1 << 20
+#: A pair with so few places is merged place by place, which is quicker there than whole arrays are.
+FEW_PLACES = 48
 
 
 class _Numbers(dict):
@@ -66,6 +69,7 @@ class ByteBpe:
         self.made = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.pairs, self.by_pair = pairs, np.argsort(pairs, kind="stable")
         self.sorted_pairs = pairs[self.by_pair]
+        self.rank_of = {pair: rank for rank, pair in enumerate(pairs.tolist())}
         self.cut, self.words = regex.compile(PRE_TOKENS), re.compile(WORD_STARTS)
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self._forget()
@@ -87,27 +91,44 @@ class ByteBpe:
         inside[0] = inside[ends] = False
         symbol[inside] = self.byte_ids[raw]
         after, before = np.arange(1, len(symbol) + 1, dtype=np.int32), np.arange(-1, len(symbol) - 1, dtype=np.int32)
-        index: dict[int, list[np.ndarray]] = {}
+        symbol_at, after_at, before_at = map(memoryview, (symbol, after, before))
+        index: dict[int, array] = {}
         active: list[int] = []
 
+        def places(rank: int) -> array:
+            if rank not in index:
+                index[rank] = array("i")
+                heapq.heappush(active, rank)
+            return index[rank]
+
         def note(at: np.ndarray) -> None:
             rank = self._ranks(symbol[at], symbol[after[at]])
             at, rank = at[rank >= 0], rank[rank >= 0]
             order = np.argsort(rank, kind="stable")
             at, rank = at[order], rank[order]
-            for a, n in zip(*(x.tolist() for x in runs(rank)), strict=True):
-                r = int(rank[a])
-                if r not in index:
-                    index[r] = []
-                    heapq.heappush(active, r)
-                index[r].append(at[a : a + n])
+            start, n = runs(rank)
+            for r, a, k in zip(rank[start].tolist(), start.tolist(), n.tolist(), strict=True):
+                places(r).frombytes(at[a : a + k].tobytes())
 
         note(np.flatnonzero(inside).astype(np.int32))
         while active:
             rank = heapq.heappop(active)
-            at = np.sort(np.concatenate(index.pop(rank)))
+            found = index.pop(rank)
+            left, right, made = int(self.pairs[rank]) >> 32, int(self.pairs[rank]) & 0xFFFFFFFF, int(self.made[rank])
+            if len(found) <= FEW_PLACES:
+                for at in sorted(found):
+                    gone = after_at[at]
+                    if symbol_at[at] == left and symbol_at[gone] == right:
+                        symbol_at[at], symbol_at[gone] = made, -2
+                        after_at[at] = following = after_at[gone]
+                        before_at[following] = at
+                        for k in (before_at[at], at):
+                            new = self.rank_of.get(symbol_at[k] << 32 | symbol_at[after_at[k]])
+                            if new is not None:
+                                places(new).append(k)
+                continue
+            at = np.sort(np.frombuffer(found, np.int32))
             at = at[np.diff(at, prepend=-1) > 0]
-            left, right = self.pairs[rank] >> 32, self.pairs[rank] & 0xFFFFFFFF
             at = at[(symbol[at] == left) & (symbol[after[at]] == right)]
             if left == right and len(at) > 1:  # of overlapping pairs every other one, from the left
                 chained = np.concatenate(([False], after[at[:-1]] == at[1:]))
@@ -116,7 +137,7 @@ class ByteBpe:
             if not len(at):
                 continue
             gone = after[at]
-            symbol[at], symbol[gone] = self.made[rank], -2
+            symbol[at], symbol[gone] = made, -2
             after[at] = after[gone]
             before[after[at]] = at
             note(np.concatenate((before[at], at)))
@@ -141,9 +162,12 @@ class ByteBpe:
         numbered = [self._numbered(t or "") for t in texts]
         new = list(islice(self.numbers, len(self.at) - 1, None))
         if new:
-            parts = [[] if isinstance(w, tuple) else self.cut.findall(w) for w in new]
-            ids, n = self._merge([p.encode() for word in parts for p in word])
-            ends = np.cumsum([len(word) for word in parts])
+            parts, ends = [], []
+            for word in new:
+                if isinstance(word, str):
+                    parts += map(str.encode, self.cut.findall(word))
+                ends.append(len(parts))
+            ids, n = self._merge(parts)
             n = np.diff(np.concatenate(([0], np.cumsum(n)))[ends], prepend=0)
             for k in [k for k, w in enumerate(new) if isinstance(w, tuple)]:
                 ids, n[k] = np.insert(ids, n[:k].sum(), self.added[new[k][0]]), 1

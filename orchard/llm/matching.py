@@ -69,6 +69,7 @@ def find_matches(
             (found if row["settled"] else open_ones).append((keys, ids, unpack(row["many"], np.uint8)))
         if open_ones:
             keys, ids, many = map(np.concatenate, zip(*open_ones, strict=True))
+            open_ones.clear()  # the group is large, so its parts don't stay beside it
             order = np.argsort(keys, kind="stable")
             keys, ids, many = keys[order], ids[order], many[order]
             start, n = runs(keys)
