@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators.fs import join
+from orchard.plans.sharded import export_shards_daily
 from orchard.plans.snapshot import snapshot_tables
 from orchard.sources.tables import TableReader
 
@@ -108,6 +109,20 @@ def run_workspace(spark: SparkSession, folder: str, read: TableReader | None = N
                            max_files=ws.max_files, max_concurrent=ws.threads, on_error=on_error)
 
 
+def run_sharded_workspace(spark: SparkSession, folder: str, time_range, name: str, read: TableReader | None = None,
+                          on_error: str = "raise") -> DataFrame:
+    """Export the listed tables as shards of one daily target, each with the columns its own schema names.
+
+    Returns the report per day and shard. An unknown schema key is an error before any write.
+    """
+    ws = load_workspace(spark, folder)
+    unknown = sorted({key for _, key in ws.tables} - set(ws.schemas))
+    if unknown:
+        raise KeyError(f"unknown schema keys: {unknown}")
+    return export_shards_daily(spark, [t for t, _ in ws.tables], time_range, ws.root, name, read=read,
+                               schema={t: ws.schemas[key] for t, key in ws.tables}, max_files=ws.max_files, on_error=on_error)
+
+
 def main(argv: list[str] | None = None) -> int:
     """``python -m orchard.plans.workspace <workspace>``: snapshot and print the report."""
     args = sys.argv[1:] if argv is None else argv

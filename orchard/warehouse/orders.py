@@ -146,6 +146,23 @@ def export_by_synced(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_daily(spark, root, "trade_orders_by_synced", window_days())
 
 
+ENRICHED_COLUMNS = ["order_id", "shop_id", "user_id", "pay_amount", "created", "shop_name", "category",
+                    "user_level", "user_city"]
+
+
+def export_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily export of orders with their shop's and buyer's columns, so readers of a day need no joins.
+
+    Orders without a known shop or buyer keep nulls there.
+    """
+    shops = read_table(spark, tables_dir, "shops").select("shop_id", "shop_name", "category")
+    users = read_table(spark, tables_dir, "user_profiles").select("user_id", "user_level", F.col("city").alias("user_city"))
+    rows = orders(spark, tables_dir).join(shops, "shop_id", "left").join(users, "user_id", "left")
+    root = export_root(spark, "orders-enriched")
+    export_daily(rows, [("created", WINDOW_START, WINDOW_END)], root, "trade_orders_enriched", schema=ENRICHED_COLUMNS)
+    return read_daily(spark, root, "trade_orders_enriched", window_days())
+
+
 TWO_RANGES = [("created", "2024-03-01", "2024-03-16"), ("modified", "2024-03-08", "2024-03-23")]
 
 
@@ -196,6 +213,13 @@ FROM trade_orders
 WHERE created >= TIMESTAMP '2024-03-01' AND created < TIMESTAMP '2024-05-01'
 """
 
+ENRICHED_ORDERS_SQL = """
+SELECT o.order_id, CAST(o.shop_id AS BIGINT) AS shop_id, o.user_id, o.pay_amount, o.created, s.shop_name, s.category,
+       CAST(u.user_level AS BIGINT) AS user_level, u.city AS user_city, strftime(o.created, '%Y-%m-%d') AS dt
+FROM trade_orders o LEFT JOIN shops s ON s.shop_id = o.shop_id LEFT JOIN user_profiles u ON u.user_id = o.user_id
+WHERE o.created >= TIMESTAMP '2024-03-01' AND o.created < TIMESTAMP '2024-05-01'
+"""
+
 ROWS_PER_DAY_SQL = f"""
 SELECT w.dt, COALESCE(c.n, 0) AS n_rows
 FROM ({WINDOW_DAYS_SQL}) w

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orchard.operators.shards import cross_shard_duplicates, schema_drift, union_shards
 from orchard.plans.sharded import export_shards_daily, read_shards_daily
@@ -74,6 +75,22 @@ def export_shards_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("dt", "shard", "status", "n_rows")
 
 
+def reconcile_order_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders against the payment flows that name them: amounts in cents, and whether they agree.
+
+    A flow that several shards hold counts once, as its first shard has it; flows without a
+    callback failed and don't count. ``state`` is no_order, no_flow, no_amount, equal or different.
+    """
+    flow = F.min(F.struct("shard", "order_id", "amount_fen", "callback_ts")).alias("flow")
+    flows = union_pay_flows(spark, tables_dir).groupBy("flow_id").agg(flow).select("flow.*").where("callback_ts is not null")
+    paid = flows.groupBy("order_id").agg(F.count("*").alias("n_flows"), F.sum("amount_fen").alias("flow_fen"))
+    ordered = read_table(spark, tables_dir, "trade_orders").groupBy("order_id").agg((F.max("pay_amount") * 100).cast("bigint").alias("order_fen"), F.count("*").alias("n_rows"))
+    state = (F.when(F.col("n_rows").isNull(), "no_order").when(F.col("n_flows").isNull(), "no_flow")
+             .when(F.col("order_fen").isNull(), "no_amount").when(F.col("order_fen") == F.col("flow_fen"), "equal").otherwise("different"))
+    both = ordered.join(paid, "order_id", "full").where("order_fen is not null or n_flows is not null")
+    return both.select("order_id", "order_fen", F.coalesce("n_flows", F.lit(0).cast("bigint")).alias("n_flows"), "flow_fen", state.alias("state"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 PAY_FLOWS_UNION_SQL = """
@@ -93,6 +110,18 @@ FROM ({PAY_FLOWS_UNION_SQL})
 WHERE pay_ts >= TIMESTAMP '2024-03-01' AND pay_ts < TIMESTAMP '2024-05-01'
 """
 
+ORDER_PAYMENTS_SQL = f"""
+WITH flows AS (SELECT DISTINCT ON (flow_id) * FROM ({PAY_FLOWS_UNION_SQL}) ORDER BY flow_id, shard),
+     paid AS (SELECT order_id, COUNT(*) AS n_flows, SUM(amount_fen) AS flow_fen
+              FROM flows WHERE callback_ts IS NOT NULL GROUP BY order_id),
+     ordered AS (SELECT DISTINCT order_id, CAST(pay_amount * 100 AS BIGINT) AS order_fen FROM trade_orders)
+SELECT COALESCE(o.order_id, p.order_id) AS order_id, order_fen, COALESCE(n_flows, 0) AS n_flows, flow_fen,
+       CASE WHEN o.order_id IS NULL THEN 'no_order' WHEN n_flows IS NULL THEN 'no_flow'
+            WHEN order_fen IS NULL THEN 'no_amount' WHEN order_fen = flow_fen THEN 'equal' ELSE 'different' END AS state
+FROM ordered o FULL JOIN paid p ON o.order_id = p.order_id
+WHERE order_fen IS NOT NULL OR n_flows IS NOT NULL
+"""
+
 SHARD_DAYS_SQL = """
 SELECT strftime(d, '%Y-%m-%d') AS dt, s.shard
 FROM generate_series(DATE '2024-03-01', DATE '2024-04-30', INTERVAL 1 DAY) t(d),

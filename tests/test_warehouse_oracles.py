@@ -28,6 +28,8 @@ CASES = [
     (transforms.delivered_and_kept, transforms.DELIVERED_AND_KEPT_SQL),
     (transforms.days_any, transforms.DAYS_ANY_SQL),
     (transforms.days_first, transforms.DAYS_FIRST_SQL),
+    (orders.export_enriched_orders, orders.ENRICHED_ORDERS_SQL),
+    (payflows.reconcile_order_payments, payflows.ORDER_PAYMENTS_SQL),
     (payflows.union_pay_flows, payflows.PAY_FLOWS_UNION_SQL),
     (payflows.export_pay_flow_shards, payflows.PAY_FLOWS_IN_WINDOW_SQL),
     (payflows.export_pay_flow_shards_bare, payflows.PAY_FLOWS_IN_WINDOW_SQL),
