@@ -3,20 +3,22 @@
 Counts of words and word pairs are quantised to powers of two, and an n-gram of level q is
 entered q times, once with each level up to its own. A count is read back by probing level
 after level until one is missing. The filter is built in segments, one for each group of
-n-grams, and sent to all workers. Its size grows with the corpus up to a bound; from there on
-n-grams of the lowest levels stay out, as in a model pruned by count.
+n-grams and as large as these need, so it grows with the corpus and holds all of them.
 
+No worker needs the whole filter: the distinct n-grams of each piece of text are dealt out to
+the segments that may hold them, and what the segments answer comes together again by piece.
 Beside the model's score, each text gets that of plain smoothed word frequencies. These come
-from exact counts: frequent words, whose number is bounded, are looked up in the workers, and
-the others are joined.
+from exact word counts, which are looked up in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,34 +27,40 @@ from orchard.llm.language import held_out
 from orchard.llm.matching import runs
 from orchard.llm.words import groups, mix, pack, pieces, split_words, unpack
 
-#: Most bytes of all segments together, and bits for each entry below that bound.
-FILTER_BYTES = 64 << 20
+#: Bits of a segment for each entry.
 BITS_PER_ENTRY = 12
 PROBES = 4
-#: A word is frequent if it makes up this share of all words, so there are at most 1 / share.
-FREQUENT_SHARE = 2.0**-22
-#: Pairs seen fewer times are left to the word counts; what the other pairs weigh in an estimate.
-LEAST_PAIRS = 2
+#: What pairs weigh in an estimate; the rest comes from word counts.
 PAIR_WEIGHT = 0.1
+#: Text whose n-grams are dealt out at once; more of them are the same then.
+DEALT_BYTES = 16 << 20
+#: Pairs are known by 40 bits. Of a billion pairs one in a thousand shares its key, fewer than the filter itself mistakes.
+_PAIR_SHIFT = np.uint64(24)
 _END, _START = np.uint64(1), np.uint64(2)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word codes with one end after each text, the code before each, and the text each is in."""
+def _tokens(texts: pa.Array) -> np.ndarray:
+    """Word codes of all texts, with one end after each text."""
     words = split_words(texts, fold_case=True)
     n = np.bincount(words.text, minlength=len(texts)) + 1
-    ends = np.cumsum(n) - 1
     code = np.full(n.sum(), _END)
     inner = np.ones(len(code), bool)
-    inner[ends] = False
+    inner[np.cumsum(n) - 1] = False
     code[inner] = words.hashes
-    before = np.concatenate(([_START], code[:-1]))
-    before[ends[:-1] + 1] = _START
-    return code, before, np.repeat(np.arange(len(texts)), n)
+    return code
 
 
-def _pairs(before: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(3) + code)
+def _pairs(code: np.ndarray) -> np.ndarray:
+    """Key of each token with the one before it, which for the first of a text is a start."""
+    before = np.concatenate(([_END], code[:-1]))
+    return mix(np.where(before == _END, _START, before) * np.uint64(3) + code) >> _PAIR_SHIFT
+
+
+def _by_group(keys: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order that puts keys of a group side by side, and where each group starts and ends in it."""
+    group = (keys % np.uint64(n_groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    return order, np.searchsorted(group[order], np.arange(n_groups + 1))
 
 
 def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -63,64 +71,61 @@ def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
 
 
 class CountFilter:
-    """Approximate counts of 64-bit keys, in segments that are built apart from each other."""
+    """Approximate counts of 64-bit keys."""
 
-    def __init__(self, segments: list[bytes]) -> None:
-        self.bits = np.frombuffer(b"".join(segments), np.uint8)
-        self.size = np.array([len(s) * 8 for s in segments], np.uint64)
-        self.first = np.cumsum(self.size) - self.size
+    def __init__(self, bits: bytes) -> None:
+        self.bits = np.frombuffer(bits, np.uint8)
 
     @staticmethod
-    def _places(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> Iterator[np.ndarray]:
+    def _places(keys: np.ndarray, level: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
         code = mix(keys + np.asarray(level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         step = (code >> np.uint64(32)) | np.uint64(1)
         for k in range(PROBES):
-            yield (code + np.uint64(k) * step & np.uint64(0xFFFFFFFF)) * size >> np.uint64(32)
+            yield (code + np.uint64(k) * step & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32)
 
     @classmethod
-    def segment(cls, keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
-        """Bits for some keys. If ``most_bytes`` can't hold them all, those with the lowest levels stay out."""
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> CountFilter:
+        """A filter with room for all of some distinct keys."""
         levels = np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64) + 1
-        for lowest in range(66):
-            kept = levels > lowest
-            if levels[kept].sum() * BITS_PER_ENTRY <= most_bytes * 8:
-                break
-        keys, levels = keys[kept], levels[kept]
-        n_bytes = int(min(most_bytes, levels.sum() * BITS_PER_ENTRY // 8 + 8))
-        bits = np.zeros(n_bytes, np.uint8)
+        bits = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 8 + 8, np.uint8)
         for level in range(1, levels.max(initial=0) + 1):
-            for place in cls._places(keys[levels >= level], level, np.uint64(n_bytes * 8)):
+            for place in cls._places(keys[levels >= level], level, len(bits) * 8):
                 np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-        return bits.tobytes()
+        return cls(bits.tobytes())
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Mean count of the level that each key is found with, 0 if it isn't."""
-        level = np.zeros(len(keys), np.int64)
-        segment = (keys % np.uint64(len(self.size))).astype(np.int64)
-        left = np.flatnonzero(self.size[segment] > 0)
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Level that each key is found with, 0 if it isn't."""
+        level = np.zeros(len(keys), np.uint8)
+        left = np.arange(len(keys) if len(self.bits) else 0)
         while len(left):
             hit = np.ones(len(left), bool)
-            own = segment[left]
-            for place in self._places(keys[left], level[left] + 1, self.size[own]):
-                place = place + self.first[own]
+            for place in self._places(keys[left], level[left] + 1, len(self.bits) * 8):
                 hit &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[hit]
             level[left] += 1
-        return np.where(level > 1, 0.75 * 2.0**level - 0.5, level)
+        return level
+
+
+def _mean_count(level: np.ndarray) -> np.ndarray:
+    """Mean of the counts that have a level."""
+    return np.where(level > 1, 0.75 * 2.0**level - 0.5, level)
 
 
 def count_ngrams(docs: DataFrame, n_groups: int) -> DataFrame:
-    """Learn from the texts of ``docs``: (group, words, counts, segment), a row per group of n-grams."""
+    """Learn from the texts of ``docs``: a row per group of n-grams.
+
+    Returns group, words and counts (packed, exact), n_all and n_distinct (their sum and
+    number), and segment, the filter of the group's words and pairs.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=16 << 20):
-            code, before, _ = _tokens(piece.column("text"))
+        for piece in pieces(batches, limit=DEALT_BYTES):
+            code = _tokens(piece.column("text"))
             dealt = []
-            for keys in (code, _pairs(before, code)):
+            for keys in (code, _pairs(code)):
                 keys, n = _counted(keys)
-                group = (keys % np.uint64(n_groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                dealt.append((keys[order], n[order].astype(np.uint32), np.searchsorted(group[order], np.arange(n_groups + 1))))
+                order, at = _by_group(keys, n_groups)
+                dealt.append((keys[order], n[order].astype(np.uint32), at))
             rows = [(g, *(x for keys, n, at in dealt for x in (pack(keys[at[g] : at[g + 1]], True), pack(n[at[g] : at[g + 1]])))) for g in range(n_groups)]
             yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["group", "words", "n_words", "pairs", "n_pairs"])
 
@@ -130,12 +135,55 @@ def count_ngrams(docs: DataFrame, n_groups: int) -> DataFrame:
             keys = np.concatenate([unpack(r[name], np.uint64, True) for r in rows])
             sums.append(_counted(keys, np.concatenate([unpack(r[f"n_{name}"], np.uint32) for r in rows]).astype(np.int64)))
         (words, n), (pairs, n_pairs) = sums
-        pairs, n_pairs = pairs[n_pairs >= LEAST_PAIRS], n_pairs[n_pairs >= LEAST_PAIRS]
-        segment = CountFilter.segment(np.concatenate((words, pairs)), np.concatenate((n, n_pairs)), FILTER_BYTES // n_groups)
-        return pa.table({"group": [rows[0]["group"]], "words": [words.view(np.int64)], "counts": [n.astype(np.int64)], "segment": [segment]})
+        segment = CountFilter.of(np.concatenate((words, pairs)), np.concatenate((n, n_pairs))).bits.tobytes()
+        return pa.table({"group": [rows[0]["group"]], "words": [pack(words, True)], "counts": [pack(n.astype(np.uint64))], "n_all": [int(n.sum())], "n_distinct": [len(n)], "segment": [segment]})
 
     dealt = docs.mapInArrow(deal, "group long, words binary, n_words binary, pairs binary, n_pairs binary")
-    return dealt.groupBy("group").applyInArrow(total, "group long, words array<long>, counts array<long>, segment binary")
+    return dealt.groupBy("group").applyInArrow(total, "group long, words binary, counts binary, n_all long, n_distinct long, segment binary")
+
+
+def _look_up(docs: DataFrame, learned: DataFrame, n_groups: int) -> DataFrame:
+    """What the model knows of each piece of ``docs``: a row per piece and group of n-grams.
+
+    words has the codes of the piece's distinct words in that group, counts their exact counts,
+    word_levels and pair_levels what the filter says. One row of each piece has doc_ids and
+    tokens as well: the place of each token's word among the words of all groups.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for k, piece in enumerate(pieces(batches, limit=DEALT_BYTES)):
+            code = _tokens(piece.column("text"))
+            words, word_at = np.unique(code, return_inverse=True)
+            pairs = np.unique(_pairs(code))
+            (order, at), (pair_order, pair_at) = _by_group(words, n_groups), _by_group(pairs, n_groups)
+            place = np.empty(len(words), np.uint32)
+            place[order] = np.arange(len(words))
+            dealt = [[pack(x[a:b], True) for a, b in pairwise(ends)] for x, ends in ((words[order], at), (pairs[pair_order], pair_at))]
+            home = (task + k) % n_groups
+            own = [[x if g == home else None for g in range(n_groups)] for x in (piece.column("doc_id").to_pylist(), pack(place[word_at]))]
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+            columns = [[task << 32 | k] * n_groups, range(n_groups), *dealt, *own]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["piece", "group", "words", "pairs", "doc_ids", "tokens"])
+
+    def answer(asked: pa.Table, learned: pa.Table) -> pa.Table:
+        model, known, n = CountFilter(b""), np.empty(0, np.uint64), np.zeros(1, np.uint64)
+        for row in learned.to_pylist():
+            model, known, n = CountFilter(row["segment"]), unpack(row["words"], np.uint64, True), np.append(unpack(row["counts"], np.uint64), np.uint64(0))
+        found = {}
+        for name in ("word", "pair"):
+            lists = [unpack(x.as_py(), np.uint64, True) for x in asked.column(f"{name}s")]
+            keys, at = np.concatenate([known[:0], *lists]), np.cumsum([0, *map(len, lists)])
+            values = {f"{name}_levels": model.levels(keys)}
+            if name == "word":
+                place = np.searchsorted(known, keys)
+                place[~np.isin(keys, known)] = len(known)
+                values["counts"] = n[place]
+            found |= {c: pa.array([pack(x[a:b]) for a, b in pairwise(at)], pa.binary()) for c, x in values.items()}
+        return pa.table({c: asked.column(c) for c in ("piece", "group", "doc_ids", "tokens", "words")} | found)
+
+    asked = docs.mapInArrow(ask, "piece long, group long, words binary, pairs binary, doc_ids array<long>, tokens binary")
+    return asked.groupBy("group").cogroup(learned.groupBy("group")).applyInArrow(answer, "piece long, group long, doc_ids array<long>, tokens binary, words binary, word_levels binary, counts binary, pair_levels binary")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -147,51 +195,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     model. A null or empty text is just an end. Without training rows all words are unseen.
     """
     docs, training = (d.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) for d in (docs, training))
-    n_groups = groups(docs)
+    n_groups = max(groups(docs), groups(training))
     learned = stored(count_ngrams(training, n_groups))
-    segments = {r.group: bytes(r.segment) for r in learned.select("group", "segment").toLocalIterator()}
-    counts = learned.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    n_all, n_distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    frequent = counts.where(F.col("n") >= FREQUENT_SHARE * n_all).toArrow()
-    words = frequent.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(words)
+    n_all, n_distinct = (x or 0 for x in learned.agg(F.sum("n_all"), F.sum("n_distinct")).first())
     whole = n_all + 0.5 * (n_distinct + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((words[order], frequent.column("n").to_numpy()[order], [segments.get(g, b"") for g in range(n_groups)]))
-
-    def known(code: np.ndarray) -> np.ndarray:
-        words, n, _ = shared.value
-        if not len(words):
-            return np.zeros(len(code), np.int64)
-        at = np.minimum(np.searchsorted(words, code), len(words) - 1)
-        return np.where(words[at] == code, n[at], 0)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = CountFilter(shared.value[2])
-        for piece in pieces(batches):
-            code, before, text = _tokens(piece.column("text"))
-            distinct, at = np.unique(np.concatenate((code, [_START])), return_inverse=True)
-            seen, n = model.counts(distinct), known(distinct)[at[:-1]]
-            seen[distinct == _START] = seen[distinct == _END]  # as many starts as ends
-            plain = (seen[at[:-1]] + 0.5) / whole
-            context = np.concatenate((seen[at[-1:]], seen[at[:-2]]))
-            context[before == _START] = seen[at[-1]]
-            pair = np.minimum(model.counts(_pairs(before, code)), np.minimum(context, seen[at[:-1]]))
-            weight = np.where(context > 0, PAIR_WEIGHT, 0)
-            chance = np.log10(weight * pair / np.maximum(context, 1) + (1 - weight) * plain)
-            sums = [np.bincount(text, x, len(piece)) for x in (n > 0, np.where(n > 0, np.log10(n + 0.5), 0), chance)]
-            size = np.bincount(text, minlength=len(piece))
-            yield pa.record_batch([piece.column("doc_id"), pa.array(size), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], ["doc_id", "n_tokens", "n_known", "base", "score"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            code, _, text = _tokens(piece.column("text"))
-            left = known(code) == 0
-            yield pa.record_batch([piece.column("doc_id").take(pa.array(text[left])), pa.array(code[left].view(np.int64))], ["doc_id", "word"])
-
-    scored = docs.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double")
-    others = docs.mapInArrow(rare, "doc_id long, word long").join(counts.where(F.col("n") < FREQUENT_SHARE * n_all), "word", "left")
-    others = others.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"), F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("base"), F.lit(0.0).alias("score"))
-    total = scored.union(others).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
+
+    def score(piece: pa.Table) -> pa.Table:
+        rows = piece.sort_by("group")
+        doc_ids, tokens = (next(x.as_py() for x in rows.column(c) if x.is_valid) for c in ("doc_ids", "tokens"))
+
+        def found(name: str, kind: type, ascending: bool = False) -> np.ndarray:
+            return np.concatenate([unpack(x.as_py(), kind, ascending) for x in rows.column(name)])
+
+        at = unpack(tokens, np.uint32)
+        code, seen, n = found("words", np.uint64, True)[at], _mean_count(found("word_levels", np.uint8)), found("counts", np.uint64)[at]
+        pairs, pair_at = np.unique(_pairs(code), return_inverse=True)
+        pair = np.empty(len(pairs))
+        pair[_by_group(pairs, n_groups)[0]] = _mean_count(found("pair_levels", np.uint8))
+        context = seen[np.concatenate((at[-1:], at[:-1]))]  # before a text stands an end, and there are as many starts as ends
+        pair = np.minimum(pair[pair_at], np.minimum(context, seen[at]))
+        weight = np.where(context > 0, PAIR_WEIGHT, 0)
+        chance = np.log10(weight * pair / np.maximum(context, 1) + (1 - weight) * (seen[at] + 0.5) / whole)
+        text = np.cumsum(code == _END) - (code == _END)
+        known, base, model = (np.bincount(text, x) for x in (n > 0, np.log10(n + 0.5), chance))
+        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": np.bincount(text), "n_known": known.astype(np.int64), "base": base, "score": model})
+
+    scored = _look_up(docs, learned, n_groups).groupBy("piece").applyInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double")
+    total = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     base = F.col("base") - F.col("n_tokens") * float(np.log10(whole))
     return total.select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 

@@ -5,6 +5,7 @@ All texts, names, numbers and credentials below are made up for these tests.
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -184,6 +185,28 @@ def test_word_scores_are_exact_and_the_model_beats_them(docs, empty, rows):
     assert scoring.score_texts(docs, empty).where("n_known > 0").count() == 0
 
 
+@pytest.mark.parametrize("n_groups", [1, 7])
+def test_the_model_knows_every_word_and_pair(docs, rows, monkeypatch, n_groups):
+    monkeypatch.setattr(scoring, "groups", lambda docs: n_groups)
+    words, pairs = collections.Counter(), collections.Counter()
+    for i, text, *_ in rows:
+        if i % 5:
+            tokens = [None, *folded(text), None]
+            words.update(tokens[1:])
+            pairs.update(itertools.pairwise(tokens))
+    whole = sum(words.values()) + 0.5 * (len(words) + 1)
+    mean = lambda n: n if n < 2 else 0.75 * 2 ** n.bit_length() - 0.5
+
+    def chance(before, word):
+        context, seen = mean(words[before]), mean(words[word])
+        weight = 0.1 if context else 0
+        return math.log10(weight * min(mean(pairs[before, word]), context, seen) / max(context, 1) + (1 - weight) * (seen + 0.5) / whole)
+
+    found = {r.doc_id: r.score for r in scoring.score_texts(docs, docs.where("doc_id % 5 != 0")).collect()}
+    close = [math.isclose(found[i], sum(itertools.starmap(chance, itertools.pairwise([None, *folded(text), None]))), rel_tol=0.01) for i, text, *_ in rows]
+    assert np.mean(close) > 0.9  # a filter takes a few unseen n-grams for seen ones
+
+
 def test_bpe_agrees_with_the_library(docs, rows):
     texts = [r[1] or "" for r in rows] + ["a" * 99, "<|endoftext|>  <|endoftext|>x \n\n y", "don't  'll 12३ ", "aaaa aaaaa \r\n"]
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
