@@ -185,6 +185,13 @@ def test_word_scores_are_exact_and_the_model_beats_them(docs, empty, rows):
     assert scoring.score_texts(docs, empty).where("n_known > 0").count() == 0
 
 
+def test_equal_rows_are_used_as_often_as_others(spark):
+    rows = [(1, "a b c", "s", None)] * 20 + [(None, "d e", "s", None)] * 20 + [(2, "f g", "s", "x"), (2, "f g", "x", "s"), (2, "f g", None, "s"), (2, "f g", "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    used = collections.Counter(map(tuple, mixing.training_order(docs, total_share=2.0).collect()))
+    assert used == {r: 2 * n for r, n in collections.Counter(rows).items()}
+
+
 @pytest.mark.parametrize("n_groups", [1, 7])
 def test_the_model_knows_every_word_and_pair(docs, rows, monkeypatch, n_groups):
     monkeypatch.setattr(scoring, "groups", lambda docs: n_groups)
