@@ -21,6 +21,8 @@ from orchard.llm.secrets import redact_secrets
 #: Texts go to Python workers in batches of about this many bytes, so that long ones don't fill an executor.
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Ids made for documents without one start here.
+_MADE_IDS = 1 << 62
 
 
 def _bound_batches(spark: SparkSession) -> None:
@@ -37,10 +39,17 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near-duplicates (five-word runs, similarity 0.8) the document with the smallest doc_id stays."""
+    """Of each group of near-duplicates (five-word runs, similarity 0.8) the document with the smallest doc_id stays.
+
+    Documents without doc_id are compared under an id made from their text, which comes after
+    usual ones. Of rows with equal doc_id and text one stays.
+    """
     _bound_batches(spark)
-    others = similar_documents(docs, n=5, percent=80).where("component_id < doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    made = F.xxhash64("text").bitwiseAND(F.lit(_MADE_IDS - 1)).bitwiseOR(F.lit(_MADE_IDS))
+    known = docs.withColumn("known_id", F.coalesce(F.col("doc_id").cast("long"), made))
+    others = similar_documents(known.select(F.col("known_id").alias("doc_id"), "text"), n=5, percent=80)
+    others = others.where("component_id < doc_id").select(F.col("doc_id").alias("known_id"))
+    return known.join(others, "known_id", "left_anti").dropDuplicates(["known_id", "text"]).select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -239,6 +239,14 @@ def test_search_is_exact(docs, empty, rows):
     assert search.search(empty, docs).count() == 0
 
 
+def test_one_of_equal_documents_stays(spark):
+    text = "one two three four five six seven"
+    rows = [(7, text)] * 3 + [(None, text)] * 3 + [(None, "other words")] * 3 + [(8, "more words"), (8, "more words"), (8, "and others")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter({(7, text), (None, "other words"), (8, "more words"), (8, "and others")})
+
+
 def test_pipeline_stages(spark, docs, empty, rows):
     for table in (docs, empty):
         kept = table
