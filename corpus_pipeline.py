@@ -1,4 +1,4 @@
-"""Prepares a documents table for training: from raw texts to token ids in training order.
+"""Prepares a documents table for training: from raw texts to token ids with their place in training order.
 
 Each stage takes what the one before it kept. Stages are stored between each other, so a lost
 executor costs only work of the current stage.
@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.bpe import encode_documents, load_model
@@ -62,10 +63,24 @@ def order_for_training(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
     return training_order(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def _place(docs: DataFrame) -> Column:
+    """Numbers that rise in the order in which the rows of ``docs`` were stored.
+
+    Spark reads files by size, so the order comes from their names (20 bits for the part, 13
+    for its files) and the row in the file (30 bits). Rows that are not in files count as they stand.
+    """
+    try:
+        docs.select("_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    number = lambda pattern: F.coalesce(F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).try_cast("long"), F.lit(0))
+    return F.shiftleft(number(r"^part-(\d+)"), 43) + F.shiftleft(number(r"-c(\d+)\."), 30) + F.col("_metadata.row_index")
+
+
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of each document: doc_id and ids."""
+    """Token ids of each document: doc_id, ids and position, by which the rows are in training order."""
     _bound_batches(spark)
-    return encode_documents(docs, load_model())
+    return encode_documents(docs, load_model(), _place(docs))
 
 
 STAGES = [

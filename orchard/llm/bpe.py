@@ -20,7 +20,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.matching import runs
@@ -190,29 +190,32 @@ def load_model(path: str | None = None) -> str:
         return file.read()
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[tuple[pa.Array, list[np.ndarray], ByteBpe]]:
+def _encoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], ByteBpe]]:
     bpe = ByteBpe(model)
     for piece in pieces(batches, limit=PIECE_BYTES):
-        yield piece.column("doc_id"), bpe.encode(piece.column("text").to_pylist()), bpe
+        yield piece, bpe.encode(piece.column("text").to_pylist()), bpe
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _texts(docs: DataFrame, *others: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others)
 
 
-def encode_documents(docs: DataFrame, model: str) -> DataFrame:
-    """Token ids of each text: (doc_id, ids).
+def encode_documents(docs: DataFrame, model: str, position: Column | None = None) -> DataFrame:
+    """Token ids of each text: (doc_id, ids), and position if that is given, a long for each row of ``docs``.
 
     ``docs`` has doc_id and text; other columns are not read. A null or empty text has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    placed = position is not None
+    places = [position.cast("long").alias("position")] if placed else []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, ids, _ in _encoded(batches, shared.value):
+        for piece, ids, _ in _encoded(batches, shared.value):
             at = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.record_batch([doc_id, pa.ListArray.from_arrays(at, np.concatenate(ids))], ["doc_id", "ids"])
+            columns = {"doc_id": piece.column("doc_id"), "ids": pa.ListArray.from_arrays(at, np.concatenate(ids))}
+            yield pa.record_batch(columns | ({"position": piece.column("position")} if placed else {}))
 
-    return _texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
+    return _texts(docs, *places).mapInArrow(encode, "doc_id long, ids array<int>" + ", position long" * placed)
 
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
@@ -220,10 +223,10 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(load_model())
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, ids, bpe in _encoded(batches, shared.value):
+        for piece, ids, bpe in _encoded(batches, shared.value):
             hashes = [sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids]
             decoded = [sha256(bpe.decode(x).encode()).hexdigest() for x in ids]
-            yield pa.record_batch([doc_id, pa.array(map(len, ids), pa.int64()), pa.array(hashes), pa.array(decoded)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pa.record_batch([piece.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(hashes), pa.array(decoded)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = _texts(spark.read.parquet(f"{tables}/documents.parquet"))
     return docs.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

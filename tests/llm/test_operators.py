@@ -247,6 +247,14 @@ def test_one_of_equal_documents_stays(spark):
     assert collections.Counter(map(tuple, kept)) == collections.Counter({(7, text), (None, "other words"), (8, "more words"), (8, "and others")})
 
 
+def test_positions_restore_the_stored_order(spark, scratch):
+    rows = spark.range(300).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', int(1 + id * id % 997))").alias("text"))
+    rows.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.option("maxRecordsPerFile", 20).parquet(f"{scratch}/mix")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mix"), "")
+    assert [r.doc_id for r in encoded.orderBy("position").collect()] == list(range(300))
+    assert encoded.select("position").distinct().count() == 300
+
+
 def test_pipeline_stages(spark, docs, empty, rows):
     for table in (docs, empty):
         kept = table
