@@ -2,11 +2,11 @@
 
 A long string is read in the narrowest encoding that fits it. If its symbols were drawn at
 random they would be even (chi-squared test), change sides of the alphabet as often as not
-(runs test) and be independent of their neighbours (serial correlation). Ordinary text fails
-unless it is short, and how likely it is to pass follows from the string's length. These
-chances are the p-values of a false-discovery control (Benjamini-Hochberg) over the strings of
-a text, so a short string needs few others beside it to be reported. Everything is a DataFrame
-function.
+(runs test) and be independent of their neighbours (serial correlation). Ordinary text is less
+even, and the longer it is the clearer that gets. For a string that passes, the chance that
+ordinary text of its length would be at least as even is the p-value of a false-discovery
+control (Benjamini-Hochberg) over the strings of a text, so a short string needs few others
+beside it to be reported. Everything is a DataFrame function.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ ENCODINGS = {
 }
 #: A string counts as random if no test rejects that at LEVEL; DISCOVERY_RATE bounds the share of ordinary text among reports.
 LEVEL = 0.01
-LEVEL_Z = 2.9
 DISCOVERY_RATE = 0.05
 
 
@@ -44,12 +43,17 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.lit(1.5976) * z + F.lit(0.07056) * z * z * z))
 
 
+def _chi_squared(token: Column, alphabet: str) -> Column:
+    """How uneven the symbols of ``token`` are; for random ones about the size of the alphabet less 1."""
+    n = F.length(token).cast("double")
+    counts = F.transform(F.lit(list(alphabet)), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
+    return F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c) * len(alphabet) / n - n
+
+
 def _battery(token: Column, alphabet: str) -> Column:
     """Whether evenness, runs and serial correlation agree with random symbols of ``alphabet``."""
     n, k = F.length(token).cast("double"), len(alphabet)
-    counts = F.transform(F.lit(list(alphabet)), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
-    squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
-    uneven = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+    uneven = (_chi_squared(token, alphabet) - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
 
     sides = F.translate(token, alphabet, "0" * (k // 2) + "1" * (k - k // 2))
     high = F.length(F.replace(sides, F.lit("0"), F.lit(""))).cast("double")
@@ -64,14 +68,19 @@ def _battery(token: Column, alphabet: str) -> Column:
 
 
 def _chance_of_text(token: Column) -> Column:
-    """Chance that ordinary text as long as ``token`` would pass for random; 1 if ``token`` itself doesn't."""
+    """Chance that ordinary text as long as ``token`` would be at least as even; 1 if ``token`` doesn't pass for random.
+
+    The unevenness of text follows a gamma distribution closely, and its cube root a normal one.
+    """
     chance = F.lit(1.0)
     for alphabet, unevenness in reversed(ENCODINGS.values()):
         n, k = F.length(token), len(alphabet)
         excess = n * (unevenness - 1)
-        text_passes = _tail((excess - LEVEL_Z * (2 * (k - 1)) ** 0.5) / F.sqrt(2 * (k - 1) + 4 * excess))
+        mean = k - 1 + excess
+        spread = (2 * (k - 1) + 4 * excess) / (9 * mean * mean)
+        as_even = _tail((1 - spread - F.cbrt(_chi_squared(token, alphabet) / mean)) / F.sqrt(spread))
         fits = F.translate(token, alphabet, "") == ""
-        chance = F.when(fits, F.when(_battery(token, alphabet), text_passes).otherwise(1.0)).otherwise(chance)
+        chance = F.when(fits, F.when(_battery(token, alphabet), as_even).otherwise(1.0)).otherwise(chance)
     return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), chance).otherwise(1.0)
 
 

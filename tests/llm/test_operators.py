@@ -158,6 +158,24 @@ def test_secrets(spark):
     assert clean[3] == "see [secret]." and clean[0] == "é [secret]' password=short" and clean[4] == texts[4] and clean[5] is None
 
 
+def test_random_keys_of_each_encoding_are_found(spark):
+    draw = random.Random(5)  # all keys are drawn here and open nothing
+    least = {("upper hexadecimal", 20): 0.9, ("upper hexadecimal", 24): 0.9, ("base 32", 20): 0.5, ("base 32", 24): 0.7, ("base 32", 32): 0.85, ("base 32", 40): 0.9, ("base 64", 32): 0.9, ("base 64 for URLs", 32): 0.9}
+    others = " ".join(f"/usr/share/{draw.choice(['doc', 'lib', 'include'])}/package{k}/module{k % 7}" for k in range(100))
+    long_ones = {("upper hexadecimal", 40), ("base 32", 64), ("base 64", 32), ("base 64 for URLs", 32)}
+    texts = []
+    for kind, n in [*least, *long_ones]:
+        for _ in range(60):
+            key = "".join(draw.choices(secrets.ENCODINGS[kind][0], k=n))
+            texts += [(kind, n, False, f"see {key} there", key)] * ((kind, n) in least) + [(kind, n, True, f"{others} {key} there", key)] * ((kind, n) in long_ones)
+    docs = spark.createDataFrame(texts, "kind string, n int, among_many boolean, text string, key string")
+    found = collections.defaultdict(list)
+    for r in secrets.find_secrets(docs).collect():
+        found[r.kind, r.n, r.among_many].append([s.text for s in r.secret_spans] == [r.key])
+    share = {k: float(np.mean(x)) for k, x in found.items()}
+    assert all(share[kind, n, many] >= (0.85 if many else least[kind, n]) for kind, n, many in share), share
+
+
 def test_mix_meets_its_targets(docs, rows):
     mixed = mixing.mix_sources(docs).collect()
     taken, target, size = collections.Counter(), {}, {r[0]: len(words_of(r[1])) for r in rows}
