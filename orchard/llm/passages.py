@@ -1,13 +1,12 @@
-"""Removal of passages that repeat across documents, by prefix-partitioned suffix trees.
+"""Removal of passages that repeat across documents, by hashes of all spans of some words.
 
-Every word of a text starts a suffix. Suffixes are dealt out by their first words, so
-that each group of prefixes can be held in memory; a prefix too frequent for one group is
-lengthened to the whole span. A group sorts its suffixes by their path (the words of the
-prefix, then those up to the span) and so lays the leaves of each subtree side by side: the
-nodes at the depth of the span with leaves from several documents are the repeats.
-Longer repeats are runs of such nodes, so covering the words below them covers those too.
+A span starts at each word that has enough words after it. Spans are dealt out by their
+first words, the prefix, so that each group can be held in memory; those of a prefix too
+frequent for one group are dealt out by all their words. A group sorts its spans by hash, so
+equal ones lie side by side, and those from several documents are the repeats. Longer repeats
+are runs of such spans, so covering the words of the spans covers those too.
 
-Paths are 64-bit codes, 24 bits for the prefix and 40 for the whole span. Two different
+A hash, called path here, has 24 bits for the prefix and 40 for the whole span. Two different
 spans fall together with a chance of 2^-64, or 2^-40 if they begin alike.
 """
 
