@@ -75,21 +75,21 @@ def _root(members: DataFrame, sums: tuple[str, ...] = ()) -> DataFrame:
 def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of the texts of each key, put end to end in the order of the rows, which have equal keys together."""
     key, digest = None, None
-    row = lambda: pa.record_batch([[key[0]], [key[1]], [digest.hexdigest()]], ["key1", "key2", "ends_sha256"])
+    made = lambda done: pa.record_batch([pa.array(c) for c in zip(*done, strict=True)], ["key1", "key2", "ends_sha256"])
     for batch in batches:
         done = []
         for *own, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if own != key:
+            if own == key:
+                digest.update(b",")
+            else:
                 if key is not None:
-                    done.append(row())
+                    done.append((*key, digest.hexdigest()))
                 key, digest = own, hashlib.sha256()
-            else:
-                digest.update(b",")
             digest.update(piece.encode())
         if done:
-            yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+            yield made(done)
     if key is not None:
-        yield row()
+        yield made([(*key, digest.hexdigest())])
 
 
 def _ends(members: DataFrame) -> DataFrame:
