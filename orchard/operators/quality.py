@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,3 +77,31 @@ def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> Data
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must be in [0, 1]")
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def daily_members(df: DataFrame, day: Column, value: str, log_entries: int = 14) -> DataFrame:
+    """A summary of the distinct non-null values of each day: (day, members), of bounded size each.
+
+    Summaries of several days can be merged, so any period can be answered from them alone;
+    see :func:`approx_returning`.
+    """
+    rows = df.where(day.isNotNull() & col(value).isNotNull())
+    return rows.groupBy(day.alias("day")).agg(F.theta_sketch_agg(col(value), log_entries).alias("members"))
+
+
+def approx_returning(summaries: DataFrame, periods: Sequence[tuple[str, Sequence[str]]], log_entries: int = 14) -> DataFrame:
+    """About how many values two periods have in common, for each pair of ``periods``.
+
+    A period is (name, days as yyyy-MM-dd). ``summaries`` come from :func:`daily_members`; nothing else is
+    read. Returns first_period, second_period and approx_members, for each two in the order given, with 0 if
+    a period has no summary. The error is about 1% of the values in either period.
+    """
+    spark = summaries.sparkSession
+    days = spark.createDataFrame([(name, day) for name, own in periods for day in own], "period string, day string")
+    merged = summaries.join(F.broadcast(days), "day").groupBy("period").agg(F.theta_union_agg("members", log_entries).alias("members"))
+    names = [name for name, _ in periods]
+    pairs = spark.createDataFrame([(a, b) for k, a in enumerate(names) for b in names[k + 1 :]], "first_period string, second_period string")
+    side = lambda which: merged.select(F.col("period").alias(f"{which}_period"), F.col("members").alias(which))
+    both = pairs.join(side("first"), "first_period", "left").join(side("second"), "second_period", "left")
+    common = F.theta_sketch_estimate(F.theta_intersection("first", "second"))
+    return both.select("first_period", "second_period", F.greatest(F.coalesce(common, F.lit(0)), F.lit(0)).cast("bigint").alias("approx_members"))

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,7 +119,12 @@ def unit_states(spark: SparkSession, root: str, layout: Layout,
     return _run_all(state, units)
 
 
-def cap_files(df: DataFrame, keys: Sequence[str], max_files: int) -> DataFrame:
+def hashable_columns(df: DataFrame, without: Sequence[str] = ()) -> list[Column]:
+    """The columns of ``df`` that can be hashed: all but ``without`` and those with maps."""
+    return [col(f.name) for f in df.schema.fields if f.name not in without and not _has_map(f.dataType)]
+
+
+def cap_files(df: DataFrame, keys: Sequence[str], max_files: int | None) -> DataFrame:
     """Shape rows so each unit is written by at most ``max_files`` tasks.
 
     Rows are hash-partitioned by the unit columns plus a salt in
@@ -130,8 +135,11 @@ def cap_files(df: DataFrame, keys: Sequence[str], max_files: int) -> DataFrame:
 
     With no cap (0), rows are rebalanced by unit: adaptive execution then
     splits large units into several files of the advisory size and packs
-    small ones, instead of every input task writing a file per unit.
+    small ones, instead of every input task writing a file per unit. With
+    None, the rows are already dealt out to their tasks and stay there.
     """
+    if max_files is None:
+        return df
     if isinstance(max_files, bool) or not isinstance(max_files, int):
         raise TypeError("max_files must be an integer")
     if max_files < 0:
@@ -141,8 +149,7 @@ def cap_files(df: DataFrame, keys: Sequence[str], max_files: int) -> DataFrame:
         return df.hint("rebalance", *keys)
     if max_files == 1:
         return df.repartition(*key_cols)
-    hashable = [col(f.name) for f in df.schema.fields
-                if f.name not in keys and not _has_map(f.dataType)]
+    hashable = hashable_columns(df, keys)
     salt = F.pmod(F.xxhash64(*hashable), F.lit(max_files)) if hashable else F.lit(0)
     return df.repartition(*key_cols, salt)
 
@@ -170,7 +177,7 @@ def _schema_only_file(spark: SparkSession, schema: T.StructType, folder: str, fm
 
 
 def write_units(df: DataFrame, root: str, layout: Layout, units: Sequence[Sequence[str]], *,
-                max_files: int = 0, fmt: str = "orc", options: dict | None = None,
+                max_files: int | None = 0, fmt: str = "orc", options: dict | None = None,
                 expected: dict[tuple[str, ...], int] | None = None) -> None:
     """Write the rows of ``units`` and seal each unit with ``_SUCCESS``.
 
@@ -290,6 +297,19 @@ def count_units(spark: SparkSession, root: str, layout: Layout, units: Sequence[
     return {tuple(r)[:-1]: r.n for r in files.groupBy(*values).agg(F.sum("n").alias("n")).collect()}
 
 
+def unit_files(spark: SparkSession, root: str, layout: Layout, units: Sequence[Sequence[str]],
+               fmt: str = "orc") -> DataFrame:
+    """Data files with rows in the given units: unit values, ``file`` (name), ``n_rows`` and ``size_bytes``."""
+    keys = list(layout.keys)
+    if not units:
+        return spark.createDataFrame([], ", ".join(f"`{k}` string" for k in keys) + ", file string, n_rows bigint, size_bytes bigint")
+    meta = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_name", "file_size")]
+    files = (spark.read.format(fmt).load([layout.leaf(root, u) for u in units])
+             .groupBy(*meta).agg(F.count(F.lit(1)).alias("n_rows")))
+    values = [F.regexp_extract("file_path", layout.path_pattern(), i + 1).alias(k) for i, k in enumerate(keys)]
+    return files.select(*values, F.col("file_name").alias("file"), "n_rows", F.col("file_size").alias("size_bytes"))
+
+
 def data_files_per_unit(spark: SparkSession, root: str, layout: Layout,
                         units: Sequence[Sequence[str]]) -> dict[tuple[str, ...], int]:
     """Number of data files (not markers, checksums or hidden files) in each leaf."""

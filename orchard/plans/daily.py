@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from orchard.functions.columns import col, is_malformed_wallclock, project_schema, schema_names, widen_ints
 from orchard.functions.ranges import DayRange, as_ranges, assign_day, day_text, parse_day, requested_days
 from orchard.operators.fs import HadoopFS, check_name, join
+from orchard.operators.placement import cluster_rows
 from orchard.operators.units import MARKER, Layout, count_units, read_units, unit_states, write_sealed, write_units
 
 _TMP_KEY = "__orchard_unit_day"
@@ -90,7 +91,8 @@ def daily_rows(source: DataFrame, req: DailyRequest, days: Sequence[dt.date] | N
 def export_daily(source: DataFrame, ranges, root: str, name: str, *, schema=None, key: str = "dt",
                  max_files: int = 0, overlap: str = "any", time_zone: str | None = None,
                  fmt: str = "orc", options: dict | None = None,
-                 quarantine: bool = False, only_days: Sequence | None = None) -> DataFrame:
+                 quarantine: bool = False, only_days: Sequence | None = None,
+                 cluster_by: Sequence[str] = ()) -> DataFrame:
     """Export ``source`` into ``<root>/<name>/<key>=<yyyy-MM-dd>/``, one sealed folder per day.
 
     Every requested day ends complete, empty days included. Complete days
@@ -103,10 +105,14 @@ def export_daily(source: DataFrame, ranges, root: str, name: str, *, schema=None
     columns are null or hold unparseable text are written, with a reason, to
     ``<root>/<name>_quarantine/``. ``only_days`` limits the run to a subset
     of the requested days; ownership between ranges is still decided on the
-    full ranges.
+    full ranges. With ``cluster_by``, the numeric columns by which rows are
+    looked up, each of a day's at most ``max_files`` files holds a small range
+    of every one of them.
     """
     req = plan_daily(source, ranges, root, name, schema=schema, key=key,
                      max_files=max_files, overlap=overlap)
+    if cluster_by and not max_files:
+        raise ValueError("cluster_by needs max_files")
     spark = source.sparkSession
     days = req.days()
     if only_days is not None:
@@ -118,8 +124,10 @@ def export_daily(source: DataFrame, ranges, root: str, name: str, *, schema=None
     if pending:
         pend_days = [dt.date.fromisoformat(s.values[0]) for s in pending]
         rows = daily_rows(source, req, pend_days, time_zone)
+        if cluster_by:
+            rows = cluster_rows(rows, req.key, cluster_by, max_files)
         write_units(rows, req.target, req.layout, [s.values for s in pending],
-                    max_files=req.max_files, fmt=fmt, options=options)
+                    max_files=None if cluster_by else max_files, fmt=fmt, options=options)
     if quarantine:  # a folder for each requested window, written once
         window = "_".join([day_text(min(r.start for r in req.ranges)), day_text(max(r.end for r in req.ranges))])
         folder = join(root, f"{name}_quarantine", f"window={window}")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from orchard.functions.ranges import DayColumn, assign_day, filter_time_range
 from orchard.operators.inventory import unit_states_from_listing
-from orchard.operators.quality import approx_distinct_per_unit, duplicate_rows, late_rows, sample_rows
-from orchard.operators.units import Layout
+from orchard.operators.fs import join
+from orchard.operators.quality import (approx_distinct_per_unit, approx_returning, daily_members, duplicate_rows,
+                                       late_rows, sample_rows)
+from orchard.operators.units import Layout, write_sealed
 from orchard.plans.daily import read_daily
 from orchard.warehouse.orders import window_days
-from orchard.warehouse.tables import WINDOW_END, WINDOW_START, read_table
+from orchard.warehouse.tables import WINDOW_END, WINDOW_START, export_root, read_table
 
 DAILY_PREFIX = "warehouse/trade_orders_daily/"
 
@@ -97,6 +99,16 @@ def reconcile_daily(spark: SparkSession, source: DataFrame, root: str, name: str
     return out.withColumn("stale", F.col("source_rows") != F.col("target_rows"))
 
 
+def returning_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many buyers of one week bought again in another, from summaries stored for each day."""
+    src = filter_time_range(orders(spark, tables_dir), "created", WINDOW_START, WINDOW_END)
+    folder = join(export_root(spark, "returning-buyers"), "members")
+    write_sealed(daily_members(src, DayColumn(src, "created").label(), "user_id"), folder)
+    days = window_days()
+    weeks = [(days[k], days[k : k + 7]) for k in range(0, len(days), 7)]
+    return approx_returning(spark.read.orc(folder), weeks).withColumnRenamed("approx_members", "approx_buyers")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 DUPLICATE_ORDERS_SQL = """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orchard.functions.ranges import DayRange, day_text
 from orchard.operators.fs import HadoopFS, join
 from orchard.operators.units import MARKER, Layout, data_files_per_unit
+from orchard.plans.by_value import export_by_value
 from orchard.plans.daily import backfill_in_batches, export_daily, read_daily
 from orchard.warehouse.tables import ORDERS_V1, WINDOW_END, WINDOW_START, export_root, read_table
 
@@ -201,6 +202,20 @@ def backfill_orders_in_batches(spark: SparkSession, tables_dir: str) -> DataFram
                                root, DAILY_NAME, batch_days=7, schema=ORDERS_V1)
 
 
+def cluster_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily export laid out for lookups by shop or buyer: each exported row with the name of its data file."""
+    root, _ = export_orders(spark, tables_dir, "orders-clustered", max_files=32, cluster_by=["shop_id", "user_id"])
+    rows = read_daily(spark, root, DAILY_NAME, window_days())
+    return rows.select("order_id", "user_id", "shop_id", "dt", F.col("_metadata.file_name").alias("file"))
+
+
+def export_orders_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One folder of orders for each shop; the data files with their rows and bytes."""
+    columns = ["order_id", "user_id", "pay_amount", "created", "remark"]
+    files = export_by_value(orders(spark, tables_dir), export_root(spark, "orders-by-shop"), "orders_by_shop", "shop_id", schema=columns)
+    return files.withColumn("shop_id", F.col("shop_id").cast("bigint"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 WINDOW_DAYS_SQL = ("SELECT strftime(d, '%Y-%m-%d') AS dt FROM generate_series("
