@@ -6,20 +6,22 @@ example one day (``dt=2024-03-05/``) or one day and shard
 named exactly ``_SUCCESS``, partial when it exists without one, and absent
 otherwise. A complete unit is never rewritten.
 
-Writing many units is one Spark job, not one job per unit:
-
-1. the rows of all pending units are written once, partitioned by the unit
-   columns, into a hidden staging folder under the target;
-2. each pending unit that exists (partial) is deleted, so no stale file can
-   survive, and its staged leaf is renamed into place; a pending unit that
-   got no rows receives a schema-only file so it stays readable;
-3. ``_SUCCESS`` is created in each leaf right after its data is in place,
-   as the last step for that unit. A marker vouches only for its own unit,
-   so a crash part-way leaves some units sealed and complete and the rest
-   unsealed, which the next run rebuilds.
-
-Renames are metadata operations on HDFS; the staging folder starts with
-``_`` so readers of the target skip it while it exists.
+Writing many units is one Spark job, not one job per unit. Units that are not
+complete yet are written in place:
+
+1. a partial unit's folder is moved aside, so no stale file can survive;
+2. the rows of all units are written straight to their leaves, where Spark's
+   commit puts them for good, which matters on object stores, where moving a
+   file means copying it; a unit that got no rows receives a schema-only file
+   so it stays readable;
+3. ``_SUCCESS`` is created in each leaf, as the last step for that unit. A
+   marker vouches only for its own unit, so a crash part-way leaves some units
+   sealed and the rest unsealed, which the next run rebuilds.
+
+Complete units that are replaced, and bare layouts, which Spark can't write, go
+through a hidden staging folder under the target: there the new rows are ready,
+and counted, before each leaf is exchanged. It starts with ``_``, so readers of
+the target skip it while it exists.
 """
 
 from __future__ import annotations
@@ -201,6 +203,9 @@ def write_units(df: DataFrame, root: str, layout: Layout, units: Sequence[Sequen
     opts = dict(options or {})
     fs = HadoopFS(spark, root)
     fs.mkdirs(root)
+    if layout.style == "keyed" and expected is None and not any(_run_all(lambda u: fs.exists(join(layout.leaf(root, u), MARKER)), units)):
+        _write_in_place(df, root, layout, units, max_files, fmt, opts)
+        return
     staging = fs.new_hidden_dir(root, "staging")
     data_schema = T.StructType([f for f in df.schema.fields if f.name not in keys])
     try:
@@ -247,6 +252,50 @@ def write_units(df: DataFrame, root: str, layout: Layout, units: Sequence[Sequen
         fs.delete(staging)
 
 
+def _write_in_place(df: DataFrame, root: str, layout: Layout, units: list[tuple[str, ...]], max_files: int | None,
+                    fmt: str, options: dict) -> None:
+    """Write units that are not complete to their leaves and seal them; see the top of this module."""
+    spark, keys = df.sparkSession, list(layout.keys)
+    fs, empty = HadoopFS(spark, root), None
+    leaf, aside = (lambda u: layout.leaf(root, u)), (lambda u: _aside(root, layout, u))
+    wanted = spark.createDataFrame(units, ", ".join(f"`{k}` string" for k in keys))
+    schema = T.StructType([f for f in df.schema.fields if f.name not in keys])
+
+    def set_aside(u):
+        if fs.exists(leaf(u)):
+            fs.delete(aside(u))
+            fs.rename(leaf(u), aside(u))
+
+    def seal(u):
+        if not fs.exists(leaf(u)):
+            fs.mkdirs(leaf(u))
+            fs.copy(empty, join(leaf(u), "part-00000-empty." + fmt))
+        fs.touch(join(leaf(u), MARKER))
+        fs.delete(aside(u))
+
+    def restore(u):
+        if not fs.exists(join(leaf(u), MARKER)):
+            fs.delete(leaf(u))
+            if fs.exists(aside(u)):
+                fs.rename(aside(u), leaf(u))
+
+    scratch = fs.new_hidden_dir(root, "empty")
+    try:
+        _run_all(set_aside, units)
+        # rows of other units must not get into folders that are complete
+        rows = df.join(F.broadcast(wanted), keys, "left_semi")
+        (cap_files(rows, keys, max_files).write.format(fmt).mode("append")
+         .options(**{**options, **NO_ROOT_MARKER}).partitionBy(*keys).save(root))
+        if not all(_run_all(lambda u: fs.exists(leaf(u)), units)):
+            empty = _schema_only_file(spark, schema, scratch, fmt, options)
+        _run_all(seal, units)
+    except BaseException:
+        _run_all(restore, units)
+        raise
+    finally:
+        fs.delete(scratch)
+
+
 def _run_all(fn, items, threads: int = 32) -> list:
     """Apply a metadata operation to every item from a few threads; re-raise the first error.
 

@@ -109,3 +109,31 @@ def test_shards_have_column_lists_of_their_own(spark, tmp_path):
 def test_unsound_requests_write_nothing(spark, tables_dir):
     found = {r.request: (r.outcome, r.n_days) for r in orders.check_requests(spark, tables_dir).collect()}
     assert found == {"r1": ("ok", 3), "r3": ("ok", 0)} | {f"r{k}": ("error", 0) for k in (2, 4, 5, 6, 7, 8)}
+
+
+def test_new_days_are_written_where_they_stay(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    days(spark, root, ("2024-03-01", spark.range(5)))
+    partial = HadoopFS(spark, root)
+    partial.write_bytes(f"{root}/dt=2024-03-02/part-old.orc", b"left behind")
+    moved = []
+    rename = HadoopFS.rename
+    monkeypatch.setattr(HadoopFS, "rename", lambda self, src, dst: (moved.append(src), rename(self, src, dst)))
+    rows = spark.range(6).select("id", F.concat(F.lit("2024-03-0"), F.col("id") % 3 + 1).alias("dt"))
+    units = [("2024-03-02",), ("2024-03-03",), ("2024-03-04",)]
+    write_units(rows, root, DAYS, units)
+    assert moved == [f"{root}/dt=2024-03-02"]
+    assert {s.state for s in unit_states(spark, root, DAYS, units)} == {"complete"}
+    found = read_units(spark, root, DAYS, [("2024-03-01",), *units])
+    assert sorted((r.dt[-1], r.id) for r in found.collect()) == [("1", k) for k in range(5)] + [("2", 1), ("2", 4), ("3", 2), ("3", 5)]
+
+
+def test_a_failed_write_brings_partial_folders_back(spark, tmp_path):
+    root = str(tmp_path)
+    fs = HadoopFS(spark, root)
+    fs.write_bytes(f"{root}/dt=2024-03-02/part-old.orc", b"left behind")
+    fail = F.when(F.col("id") == 3, F.raise_error(F.lit("bad row"))).otherwise(F.lit("x"))
+    with pytest.raises(Exception, match="bad row"):
+        write_units(spark.range(5).select("id", fail.alias("v"), F.lit("2024-03-02").alias("dt")), root, DAYS, [("2024-03-02",), ("2024-03-03",)])
+    assert [s.state for s in unit_states(spark, root, DAYS, [("2024-03-02",), ("2024-03-03",)])] == ["partial", "absent"]
+    assert [f.path.rsplit("/", 1)[1] for f in fs.list_files(f"{root}/dt=2024-03-02")] == ["part-old.orc"]
