@@ -24,6 +24,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores after it while ``rows`` has such a column."""
+    while name.lower() in (c.lower() for c in rows.columns):
+        name += "_"
+    return name
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Least node reachable from each node. ``edges`` has the long columns a and b.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orchard.llm.components import connected_components, stored
 from orchard.llm.matching import find_matches, runs
-from orchard.llm.words import groups, mix, pieces, run_hashes, split_words
+from orchard.llm.words import give_back, groups, mix, pieces, run_hashes, split_words
 
 #: Documents on either side of a block of the product, and n-grams taken at once.
 BLOCK_DOCS = 512
@@ -55,6 +55,8 @@ def _set_sizes(docs: DataFrame, n: int) -> DataFrame:
             at = np.concatenate(([0], np.cumsum(size)))
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(k)))))[at] for k in (1, 1 << 50)]
             yield pa.record_batch([piece.column("doc_id"), pa.array(size), *(pa.array(np.diff(x).view(np.int64)) for x in sums)], ["doc_id", "size", "sum_a", "sum_b"])
+            del text, grams, sums
+            give_back()
 
     return docs.mapInArrow(measure, "doc_id long, size long, sum_a long, sum_b long")
 
@@ -136,6 +138,8 @@ def _product(table: pa.Table, percent: int) -> pa.Table:
             root = new
         edges.append(np.stack((ids[own], ids[root]), 1)[root != own])
     edges = np.concatenate(edges)
+    del lists, grams
+    give_back()
     return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orchard.llm.words import mix, pack, unpack
+from orchard.llm.words import give_back, mix, pack, unpack
 
 _DEALT = "group long, settled boolean, keys binary, many binary, slot binary, ids binary"
 _MET = "part long, keys binary, ids binary, n binary"
@@ -60,6 +60,8 @@ def find_matches(
             if settled.any():
                 rows.append(packed(int(group[int(ids[0]) % len(group)]), True, keys[settled], many[settled], ids[settled]))
             yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["group", "settled", "keys", "many", "slot", "ids"])
+            del keys, ids, many, settled, order, rows
+            give_back()
 
     def meet(group: pa.Table) -> pa.Table:
         found, open_ones = [], []
@@ -83,10 +85,13 @@ def find_matches(
         for a, k in zip(*runs(part), strict=True):
             start, n = runs(ids[a : a + k])
             rows.append((int(part[a]), pack(keys[a : a + k]), pack(ids[a + start].view(np.uint64), True), pack(n.astype(np.uint32))))
+        del keys, ids, part, order, found
+        give_back()
         columns = zip(*rows, strict=True) if rows else [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3), strict=True)], ["part", "keys", "ids", "n"])
 
     def gather(part: pa.Table) -> pa.Table:
+        give_back()
         rows = part.to_pylist()
         keys = np.concatenate([unpack(r["keys"], np.uint64) for r in rows])
         ids = np.concatenate([np.repeat(unpack(r["ids"], np.uint64, True), unpack(r["n"], np.uint32)) for r in rows]).view(np.int64)

@@ -7,6 +7,7 @@ running polynomial over the bytes, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -123,6 +124,14 @@ def unpack(data: bytes, kind: type, ascending: bool = False) -> np.ndarray:
     return np.cumsum(values, dtype=kind) if ascending else values
 
 
+def give_back() -> None:
+    """Return freed memory to the system. Spark keeps Python workers for later tasks, beside the JVM and each other."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def groups(docs: DataFrame, text: str = "text", bytes_each: int = 16 << 20) -> int:
     """How many groups the words of a table need so that each stems from about ``bytes_each`` of text."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

@@ -185,9 +185,10 @@ def test_mix_meets_its_targets(docs, rows):
         target[r.source] = (r.target, r.source_size)
     assert all(abs(taken[s] - t) < 1 and t <= 2 * n for s, (t, n) in target.items())
     assert abs(sum(t for t, _ in target.values()) - 1.5 * sum(size.values())) < 1e-6
-    ordered = mixing.training_order(docs)
+    ordered, texts = mixing.training_order(docs), {r[0]: r[1] for r in rows}
     assert ordered.columns == docs.columns
-    assert sum(len(words_of(r.text)) for r in ordered.collect()) == sum(taken.values())
+    whole = collections.Counter({(r.doc_id, " ".join(words_of(texts[r.doc_id]))): len(r.positions) for r in mixed if r.positions})
+    assert collections.Counter((r.doc_id, " ".join(words_of(r.text))) for r in ordered.collect()) == whole
 
 
 def test_word_scores_are_exact_and_the_model_beats_them(docs, empty, rows):
