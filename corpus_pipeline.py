@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.bpe import encode_documents, load_model
-from orchard.llm.components import shared_folder
+from orchard.llm.components import free_name, shared_folder
 from orchard.llm.jaccard import similar_documents
 from orchard.llm.language import UNDETERMINED, identify_languages, learn_languages
 from orchard.llm.mixing import training_order
@@ -33,24 +33,45 @@ def _bound_batches(spark: SparkSession) -> None:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Set lang to the identified language; documents without any, such as empty ones, go."""
+    """Set lang to the identified language; documents without any, such as empty ones, go.
+
+    If no document has a lang, nothing tells languages apart, and all texts with letters stay as they are.
+    """
     _bound_batches(spark)
-    found = identify_languages(docs, learn_languages(docs), "found_lang", "found_score").where(F.col("found_lang") != UNDETERMINED)
-    return found.withColumn("lang", F.col("found_lang")).select(*docs.columns)
+    network = learn_languages(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    lang, score = free_name(docs, "found_lang"), free_name(docs, "found_score")
+    found = identify_languages(docs, network, lang, score).where(F.col(lang) != UNDETERMINED)
+    return found.withColumn("lang", F.col(lang)).select(*docs.columns)
+
+
+def _with_text_id(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number for each different doc_id and text: doc_id itself where that has one text only.
+
+    Numbers made for the others, and for texts without doc_id, come after usual ids.
+    """
+    text = F.xxhash64("text")
+    several = docs.groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b")).where("doc_id is not null and a != b")
+    made = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(_MADE_IDS - 1)).bitwiseOR(F.lit(_MADE_IDS))
+    if several.isEmpty():
+        return docs.withColumn(name, F.coalesce(F.col("doc_id").cast("long"), made))
+    shared = free_name(docs, "shared_id")
+    rows = docs.join(several.select(F.col("doc_id").alias(shared)), F.col("doc_id") == F.col(shared), "left")
+    return rows.withColumn(name, F.when(F.col(shared).isNull(), F.col("doc_id").cast("long"))).withColumn(name, F.coalesce(name, made)).drop(shared)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of each group of near-duplicates (five-word runs, similarity 0.8) the document with the smallest doc_id stays.
 
-    Documents without doc_id are compared under an id made from their text, which comes after
-    usual ones. Of rows with equal doc_id and text one stays.
+    Different texts that share a doc_id, or have none, are compared each for itself, and come after
+    documents with an id of their own. Of rows with equal doc_id and text one stays.
     """
     _bound_batches(spark)
-    made = F.xxhash64("text").bitwiseAND(F.lit(_MADE_IDS - 1)).bitwiseOR(F.lit(_MADE_IDS))
-    known = docs.withColumn("known_id", F.coalesce(F.col("doc_id").cast("long"), made))
-    others = similar_documents(known.select(F.col("known_id").alias("doc_id"), "text"), n=5, percent=80)
-    others = others.where("component_id < doc_id").select(F.col("doc_id").alias("known_id"))
-    return known.join(others, "known_id", "left_anti").dropDuplicates(["known_id", "text"]).select(*docs.columns)
+    known = _with_text_id(docs, own := free_name(docs, "text_id"))
+    others = similar_documents(known.select(F.col(own).alias("doc_id"), "text"), n=5, percent=80)
+    others = others.where("component_id < doc_id").select(F.col("doc_id").alias(own))
+    return known.join(others, own, "left_anti").dropDuplicates([own]).select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
