@@ -102,7 +102,7 @@ def cast_column(df: DataFrame, name: str, dtype: str | T.DataType) -> DataFrame:
 
 # Accepted shapes of a wall-clock time written as text: a day, or a day and a
 # time of day with an optional fraction. Surrounding blanks are trimmed first.
-WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
+WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 
 def parse_wallclock(text: Column) -> Column:

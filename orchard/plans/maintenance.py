@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import col
 from orchard.functions.ranges import day_text
-from orchard.operators.units import (Layout, count_units, data_files_per_unit, read_units, unit_states, write_sealed,
-                                     write_units)
+from orchard.operators.units import (Layout, count_units, data_files_per_unit, hashable_columns, read_units, unit_states,
+                                     write_sealed, write_units)
 from orchard.plans.daily import daily_rows, plan_daily
 
 
@@ -47,22 +47,22 @@ def compact_units(spark: SparkSession, root: str, layout: Layout, units: Sequenc
                                  + ", n_rows bigint, n_files bigint")
 
 
-def refresh_daily(source: DataFrame, ranges, root: str, name: str, *, schema=None, key: str = "dt",
-                  fmt: str = "orc") -> DataFrame:
+def refresh_daily(source: DataFrame, ranges, root: str, name: str, *, schema=None, key: str = "dt", max_files: int = 0,
+                  overlap: str = "any", time_zone: str | None = None, fmt: str = "orc") -> DataFrame:
     """Rewrite the days of a daily export whose rows are no longer those of ``source``.
 
     Rows are compared as wholes, repeats counted and null equal to null, in one grouping of
     both sides; days that are not complete are written as well. Returns ``dt``, ``status``
     (``kept`` or ``refreshed``), and the rows in the folder before and after. The files of kept
-    days are not touched. Map columns can't be compared.
+    days are not touched. Map columns can't be compared. The settings are those of the export.
     """
-    req = plan_daily(source, ranges, root, name, schema=schema, key=key)
+    req = plan_daily(source, ranges, root, name, schema=schema, key=key, max_files=max_files, overlap=overlap)
     spark, units = source.sparkSession, [(day_text(d),) for d in req.days()]
     done = [s.values for s in unit_states(spark, req.target, req.layout, units) if s.state == "complete"]
     stale = set(units) - set(done)
 
     def rows_of(days) -> DataFrame:
-        return daily_rows(source, req, sorted(dt.date.fromisoformat(d) for d, in days))
+        return daily_rows(source, req, sorted(dt.date.fromisoformat(d) for d, in days), time_zone)
 
     before = count_units(spark, req.target, req.layout, done, fmt)
     if done:
@@ -73,7 +73,7 @@ def refresh_daily(source: DataFrame, ranges, root: str, name: str, *, schema=Non
         differing = both.groupBy(*[col(c) for c in wanted.columns]).agg(F.sum(copies).alias(copies)).where(F.col(copies) != 0)
         stale |= {tuple(r) for r in differing.select(col(key)).distinct().collect()}  # at most the requested days
     if stale:
-        write_units(rows_of(stale), req.target, req.layout, sorted(stale), fmt=fmt)
+        write_units(rows_of(stale), req.target, req.layout, sorted(stale), max_files=max_files, fmt=fmt)
     after = before | {u: 0 for u in stale} | count_units(spark, req.target, req.layout, sorted(stale), fmt)
     table = [(*u, "refreshed" if u in stale else "kept", before.get(u, 0), after.get(u, 0)) for u in units]
     return spark.createDataFrame(table, "dt string, status string, n_before bigint, n_after bigint")
@@ -84,11 +84,12 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame, key: str, folder: str
 
     Both have the same columns. A key found in ``changes`` takes all its values from there,
     nulls included. Of several rows of a key on one side, that with the greatest values, in
-    the order of the columns, stands. One grouping with partial results does it all.
+    the order of the columns without maps, stands. One grouping with partial results does it all.
     """
     others = [c for c in snapshot.columns if c != key]
-    sides = [rows.select(col(key), F.struct(F.lit(n).alias("side"), *[col(c) for c in others]).alias("state")) for n, rows in enumerate((snapshot, changes))]
-    newest = sides[0].union(sides[1]).groupBy(col(key)).agg(F.max("state").alias("state"))
+    state = F.struct(*[col(c) for c in others]).alias("state")
+    sides = [rows.select(col(key), F.struct(F.lit(n), *hashable_columns(rows.select(*[col(c) for c in snapshot.columns]), [key])).alias("rank"), state) for n, rows in enumerate((snapshot, changes))]
+    newest = sides[0].union(sides[1]).groupBy(col(key)).agg(F.max_by("state", "rank").alias("state"))
     write_sealed(newest.select(*[col(c) if c == key else F.col("state")[c].alias(c) for c in snapshot.columns]), folder, fmt=fmt)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from orchard.functions.columns import cast_column
 from orchard.operators.fs import HadoopFS, join
 from orchard.plans.daily import export_daily, read_daily
 from orchard.plans.maintenance import merge_changes, refresh_daily
@@ -48,3 +49,21 @@ def test_unknown_schema_key_is_rejected_before_any_write(spark, tables_dir, scra
     with pytest.raises(KeyError):
         run_sharded_workspace(spark, scratch, RANGE[0], "days")
     assert not fs.exists(join(scratch, "target"))
+
+
+def test_changes_of_tables_with_maps(spark, scratch):
+    made = lambda rows: spark.createDataFrame(rows, "id long, n int, attrs map<string,string>")
+    merge_changes(made([(1, 1, {"a": "x"}), (2, 1, None)]), made([(1, None, {"b": "y"}), (1, None, {"b": "y"})]), "id", join(scratch, "maps"))
+    assert sorted((r.id, r.n, r.attrs) for r in spark.read.orc(join(scratch, "maps")).collect()) == [(1, None, {"b": "y"}), (2, 1, None)]
+
+
+def test_refresh_keeps_the_settings_of_the_export(spark, scratch):
+    source = spark.createDataFrame([(1, "2024-01-01", "2024-01-02")], "id long, a string, b string").selectExpr("id", "cast(a as timestamp_ntz) a", "cast(b as timestamp_ntz) b")
+    ranges = [("a", "2024-01-01", "2024-01-03"), ("b", "2024-01-01", "2024-01-03")]
+    export_daily(source, ranges, scratch, "first", overlap="first")
+    assert {r.status for r in refresh_daily(source, ranges, scratch, "first", overlap="first").collect()} == {"kept"}
+
+
+def test_text_times_end_where_they_end(spark):
+    texts = spark.createDataFrame([("2024-03-05",), ("2024-03-05\n",), (" 2024-03-05 ",)], "t string")
+    assert [r.t is None for r in cast_column(texts, "t", "timestamp_ntz").collect()] == [False, True, False]
