@@ -27,7 +27,7 @@ PATTERNS = {
     "ssn": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
     "local_phone": r"(?<![0-9+])(?<!\+[0-9]{1,3}\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
-#: Score of a confirmed match, and words before it that raise the score by CONTEXT.
+#: Score of a confirmed match, and words around it that raise the score by CONTEXT.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.3, "local_phone": 0.3}
 NEARBY = {
     "email": "mail|contact|write",
@@ -66,7 +66,7 @@ CHECKS = {
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data in each whole text: (doc_id, spans), with kind, start, end, text, before and score.
+    """Personal data in each whole text: (doc_id, spans), with kind, start, end, text, near and score.
 
     ``docs`` has doc_id and text; other columns are not read. A null or empty text has no
     spans. Email addresses, IP addresses, payment cards (Luhn) and international phone numbers
@@ -76,7 +76,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def scored(span: Column, kind: str) -> Column:
-        near = F.lower(F.substring(span["before"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(rf"\b(?:{NEARBY[kind]})")
+        near = F.lower(span["near"]).rlike(rf"\b(?:{NEARBY[kind]})")
         return span.withField("score", F.least(span["score"] + F.when(near, CONTEXT).otherwise(0.0), F.lit(1.0)))
 
     def spans(kind: str) -> Column:
@@ -85,7 +85,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     rows = docs.select("doc_id", text.alias("text"), text.rlike("[0-9]").alias("digits"))
     needs = {"email": F.contains("text", F.lit("@")), "phone": F.col("digits") & F.contains("text", F.lit("+"))}
-    proposed = rows.select("doc_id", *(find_spans(F.col("text"), PATTERNS[k], k, needs.get(k, F.col("digits")), SCORES[k]).alias(k) for k in PATTERNS))
+    proposed = rows.select("doc_id", *(find_spans(F.col("text"), PATTERNS[k], k, needs.get(k, F.col("digits")), SCORES[k], CONTEXT_CHARS).alias(k) for k in PATTERNS))
     likely = F.filter(F.concat(*map(spans, SCORED_KINDS)), lambda s: s["score"] >= LEAST_SCORE)
     return proposed.select("doc_id", in_order(F.concat(*map(spans, PLAIN_KINDS), likely), PLAIN_KINDS + SCORED_KINDS).alias("spans"))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm.spans import count_kind, find_spans, in_order, listed, redact
+from orchard.llm.spans import apart, count_kind, find_spans, in_order, listed, redact
 
 #: Forms that are always reported: assignments to names of secrets, access keys, hexadecimal strings.
 PLAIN_KINDS = ("assign", "access", "hex")
@@ -100,7 +100,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     chances = F.array_sort(F.transform("secret_tested", lambda s: 1 - s["score"]))
     allowed = F.filter(F.transform(chances, lambda p, i: F.when(p <= (i + 1) * DISCOVERY_RATE / F.size("secret_tested"), p)), lambda p: p.isNotNull())
     rows = rows.withColumn("secret_limit", F.coalesce(F.array_max(allowed), F.lit(-1.0)))
-    found = F.filter("secret_tested", lambda s: (1 - s["score"] <= F.col("secret_limit")) & ~F.exists("secret_plain", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"])))
+    found = apart(F.filter("secret_tested", lambda s: 1 - s["score"] <= F.col("secret_limit")), F.col("secret_plain"))
     spans = in_order(F.concat("secret_plain", found), (*PLAIN_KINDS, "random"))
     return rows.withColumn("secret_spans", spans).drop("secret_plain", "secret_tested", "secret_limit")
 

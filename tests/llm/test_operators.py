@@ -142,7 +142,7 @@ def test_personal_data(spark):
         1: [("card", 3, 22)],
         2: [("phone", 0, 17)],
         3: [("iban", 0, 22)],
-        4: [("local_phone", 5, 19)],
+        4: [("local_phone", 5, 19), ("local_phone", 27, 41)],
         5: [], 6: [], 7: [], 8: [("email", 0, 5004)],
     }
     assert luhn("4111111111111111") and not luhn("4111111111111112")
