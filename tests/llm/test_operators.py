@@ -243,7 +243,10 @@ def test_bpe_agrees_with_the_library(docs, rows):
     assert {r.doc_id: r.ids for r in bpe.encode_documents(docs, bpe.load_model()).collect()} == {r[0]: x for r, x in zip(rows, want, strict=False)}
 
 
-def test_search_is_exact(docs, empty, rows):
+@pytest.mark.parametrize("size", [32 << 20, 2000])
+def test_search_is_exact(docs, empty, rows, monkeypatch, size):
+    for name in ("SHARD_BYTES", "PIECE_BYTES", "ASKED_BYTES"):  # one shard, or several with several blocks of queries
+        monkeypatch.setattr(search, name, size)
     bags = {r[0]: collections.Counter(folded(r[1])) for r in rows}
     df = collections.Counter(w for b in bags.values() for w in b)
     size = {i: sum(b.values()) for i, b in bags.items()}
