@@ -4,7 +4,7 @@ Each paragraph (line) is hashed to a wide vector, and a text's fingerprint is th
 paragraphs' vectors modulo powers of two. So the order of paragraphs doesn't matter, and a
 paragraph is inserted or deleted by one addition or subtraction, without the rest of the text.
 A vector has two parts: EXACT words of 64 bits from a cryptographic hash of the paragraph,
-which make different multisets differ; and LIKENESS words of 16 bits, in which each run of up
+which make different multisets differ; and LIKENESS words of 32 bits, in which each run of up
 to three words of the paragraph counts +1 or -1 in one place, so that the inner product of two
 fingerprints estimates what the texts share.
 """
@@ -36,7 +36,7 @@ def fingerprint_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         owner += [k] * len(own)
     owner = np.array(owner, np.int64)
     exact = np.zeros((len(texts), EXACT), np.uint64)
-    like = np.zeros((len(texts), LIKENESS), np.uint16)
+    like = np.zeros((len(texts), LIKENESS), np.uint32)
     if not lines:
         return exact, like
     hashes = np.frombuffer(b"".join(blake2b(x.encode(), digest_size=8 * EXACT).digest() for x in lines), np.uint64).reshape(-1, EXACT)
@@ -49,7 +49,7 @@ def fingerprint_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         code[: len(code) - k][here] = mix(code[: len(code) - k][here] * np.uint64(3) + words.hashes[k:][here])
     place = owner[words.text] * LIKENESS + (code % np.uint64(LIKENESS)).astype(np.int64)
     count = np.bincount(place, np.where(code >> np.uint64(63), 1.0, -1.0), len(texts) * LIKENESS)
-    return exact, count.astype(np.int64).astype(np.uint16).reshape(like.shape)
+    return exact, count.astype(np.int64).astype(np.uint32).reshape(like.shape)
 
 
 def written(exact: np.ndarray, like: np.ndarray) -> list[str]:
@@ -59,13 +59,13 @@ def written(exact: np.ndarray, like: np.ndarray) -> list[str]:
 
 def combined(one: str, other: str, remove: bool = False) -> str:
     """Fingerprint of a text after the paragraphs of another are inserted, or deleted."""
-    (a, b), (c, d) = ((np.frombuffer(raw, np.uint64, EXACT), np.frombuffer(raw, np.uint16, offset=8 * EXACT)) for raw in map(b64decode, (one, other)))
+    (a, b), (c, d) = ((np.frombuffer(raw, np.uint64, EXACT), np.frombuffer(raw, np.uint32, offset=8 * EXACT)) for raw in map(b64decode, (one, other)))
     return written(*((x[None] - y if remove else x[None] + y) for x, y in ((a, c), (b, d))))[0]
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Share of word runs, 0 to 1, that texts have in common by their fingerprints, row by row."""
-    x, y = a[1].view(np.int16).astype(np.float64), b[1].view(np.int16).astype(np.float64)
+    x, y = a[1].view(np.int32).astype(np.float64), b[1].view(np.int32).astype(np.float64)
     size = (x * x + y * y).sum(1)
     share = np.clip(2 * (x * y).sum(1) / np.maximum(size, 1), 0, 1)
     return np.where((a[0] == b[0]).all(1), 1.0, share)

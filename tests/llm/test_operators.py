@@ -118,6 +118,13 @@ def test_fingerprints_add_up():
     assert len({one, two, both}) == 3
 
 
+def test_likeness_of_long_repetitive_texts():
+    for n in (3000, 60000, 300000):
+        text, other = "one two three " * (n // 3), "four five " * (n // 6)
+        pair = [fingerprints.fingerprint_vectors([t]) for t in (text, text[: len(text) * 2 // 3] + other)]
+        assert 0.75 < fingerprints.likeness(*pair)[0] < 0.95
+
+
 def test_each_document_meets_the_next(spark, docs, rows, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     order = sorted(((i, t or "") for i, t, *_ in rows), reverse=True)
