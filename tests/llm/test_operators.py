@@ -289,5 +289,16 @@ def test_pipeline_stages(spark, docs, empty, rows):
         kept = table
         for name, stage in corpus_pipeline.STAGES:
             before, kept = kept, stage(spark, kept, "").cache()
+def test_search_keeps_only_the_best_from_shard_to_shard():
+    word, k = np.arange(1, 7, dtype=np.uint64), 2
+    asked = search._Asked(np.arange(3), np.repeat(np.arange(3), 2), word, np.ones(6))
+    for shard in range(20):
+        ids, n = np.arange(3) + 3 * shard, np.full(6, 1 + shard, np.uint32)
+        row = search._shard([(ids, np.repeat(np.arange(3), 2), word, n)]).to_pylist()[0]
+        search._best_of_each(list(search._blocks(*search._received(row, np.uint32), mean_length=20)), asked, k)
+    query, found, _ = asked.best
+    assert query.tolist() == [0, 0, 1, 1, 2, 2] and found.tolist() == [57, 54, 58, 55, 59, 56]
+
+
             assert name == "encode" or kept.columns == before.columns
         assert (kept.count() > 0) == (table is docs)
