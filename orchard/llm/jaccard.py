@@ -2,8 +2,9 @@
 
 Overlaps come from a sparse matrix product of the document by n-gram incidence with its
 transpose, computed in blocks. What enters the product is cut down by bounds that lose no
-link: of a document's n-grams enough must occur in another document, too; and two linked
-documents share one of the rarest few n-grams of either.
+link: two linked documents share one of the first few n-grams of either, in any order that
+holds for all; of a document's n-grams enough must occur in another document, too; and linked
+documents also share one of the rarest few.
 """
 
 from __future__ import annotations
@@ -61,12 +62,19 @@ def _set_sizes(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, size long, sum_a long, sum_b long")
 
 
-def _shared_grams(docs: DataFrame, n: int, n_groups: int) -> DataFrame:
-    """(doc_id, grams): the n-grams of each document that occur in another document as well."""
+def _shared_grams(docs: DataFrame, n: int, n_groups: int, percent: int | None = None) -> DataFrame:
+    """(doc_id, grams): the n-grams of each document that occur in another document as well.
+
+    With ``percent`` only as many of the lowest n-grams of each document are looked at as two linked ones need to meet.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for piece in pieces(batches):
             text, grams = _sets(piece.column("text"), n)
+            if percent is not None:
+                start, size = runs(text)
+                lowest = np.arange(len(text)) - np.repeat(start, size) <= np.repeat(size - -(-percent * size // 100), size)
+                text, grams = text[lowest], grams[lowest]
             order = np.argsort(grams, kind="stable")
             yield grams[order], piece.column("doc_id").to_numpy()[text[order]]
 
@@ -76,6 +84,17 @@ def _shared_grams(docs: DataFrame, n: int, n_groups: int) -> DataFrame:
     return find_matches(docs, pairs, group_of, n_groups, smaller_only=False).withColumnRenamed("keys", "grams")
 
 
+def _marked(docs: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and a few others.
+
+    Ids are marked as bits of a table that every task gets, about four for each of ``n_ids``, so no text is shuffled.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * (1 + n_ids // 16)))
+    place, bit = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+    marks = ids.select(place.alias("place"), bit.alias("bit")).groupBy("place").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return docs.join(F.broadcast(marks), place == F.col("place")).where(F.getbit("bits", bit) == 1).select(*docs.columns)
+
+
 def _families(sets: DataFrame, percent: int) -> DataFrame:
     """(node, component): groups of documents such that no link leads out of a group.
 
@@ -159,7 +178,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     classes = sizes.where("size > 0").groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("least"))
     # equal sets are one document from here on, and only those with enough shared n-grams can have links
     firsts = classes.select(F.col("least").alias("doc_id"), "size")
-    sets = stored(firsts.join(_shared_grams(known, n, n_groups), "doc_id").where(100 * F.size("grams") >= percent * F.col("size")))
+    likely = stored(firsts.join(_shared_grams(known, n, n_groups, percent).select("doc_id"), "doc_id"))
+    shared = _shared_grams(_marked(known, likely, sizes.count()), n, n_groups)
+    sets = stored(likely.join(shared, "doc_id").where(100 * F.size("grams") >= percent * F.col("size")))
     families = _families(sets, percent).withColumnsRenamed({"node": "doc_id", "component": "family"})
     members = families.groupBy("family").agg(F.count("*").alias("members"))
     placed = sets.join(families, "doc_id").join(members, "family")

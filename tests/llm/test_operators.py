@@ -258,6 +258,19 @@ def test_search_is_exact(docs, empty, rows, monkeypatch, size):
     df = collections.Counter(w for b in bags.values() for w in b)
     size = {i: sum(b.values()) for i, b in bags.items()}
     mean = sum(size.values()) / len(size)
+def test_only_likely_documents_send_all_their_ngrams(spark):
+    draw = random.Random(5)
+    texts = [" ".join(str(draw.random()) for _ in range(80)) for _ in range(40)]
+    texts += [t + " more" for t in texts[:5]] + texts[5:10]  # near and exact copies
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lowest = jaccard._shared_grams(docs, 4, 1, percent=85)
+    assert {r.doc_id for r in lowest.collect()} == {*range(10), *range(40, 50)}
+    marked = jaccard._marked(docs, lowest.where("doc_id < 5"), 10000)
+    assert {r.doc_id for r in marked.collect()} >= set(range(5)) and marked.count() < 10
+    found = {r.doc_id: r.component_id for r in jaccard.similar_documents(docs, 4, 85).collect()}
+    assert found == {i: i if i < 40 else i - 40 for i in range(50)}
+
+
     weight = lambda q, i: sum(bags[q][w] * math.log(1 + (len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * size[i] / mean)) for w, n in bags[i].items() if w in bags[q])
     found = collections.defaultdict(list)
     for r in search.search(docs, docs.where("doc_id % 10 = 0"), k=5).orderBy("query_id", "rank").collect():
