@@ -183,6 +183,14 @@ def test_random_keys_of_each_encoding_are_found(spark):
     assert all(share[kind, n, many] >= (0.85 if many else least[kind, n]) for kind, n, many in share), share
 
 
+def test_the_mix_tells_when_texts_are_used(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in mixing.document_mix(spark, scratch).collect()}
+    for r in mixing.mix_sources(docs).collect():
+        at = [u.position for u in r.positions] or [None]
+        assert (found[r.doc_id].first_position, found[r.doc_id].last_position) == (at[0], at[-1])
+
+
 def test_mix_meets_its_targets(docs, rows):
     mixed = mixing.mix_sources(docs).collect()
     taken, target, size = collections.Counter(), {}, {r[0]: len(words_of(r[1])) for r in rows}
