@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -15,6 +16,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orchard.functions.columns import col
 
 _KEY, _LEFT, _RIGHT = "__orchard_key", "__orchard_clock", "__orchard_other_clock"
+#: Parts in which keys wait for their alerts; a running job's checkpoint holds for one number only.
+IDLE_PARTS = 256
+_NEVER = (1 << 63) - 1
 
 
 def clock(rows: DataFrame, time: str) -> Column:
@@ -67,40 +71,45 @@ def idle_alerts(events: DataFrame, key: str, time: str, starts: str, idle_days:
     the key, started_at and alert_at, as soon as the watermark reaches alert_at. Events without
     time are left out; those without key only move the clock.
 
-    A key is remembered until its alert is due or something happens, whichever is first.
+    A key is remembered until its alert is due or something happens, whichever is first. Keys are
+    hashed to ``IDLE_PARTS`` parts, and each part keeps its keys together, so that many are handled at once.
     """
     day = 86_400_000_000
     span, early = idle_days * day, early_days * day
 
-    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        started, touched = state.get if state.exists else (None, None)
-        if state.hasTimedOut:
-            state.remove()
-            if started is not None:
-                yield pd.DataFrame({"key": [group[0]], "started": [started]})
-            return
+    def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [pa.ipc.open_stream(state.get[0]).read_pandas()] if state.exists else []
         for rows in batches:
-            for begins, times in rows.groupby("starts")["micros"]:
-                first = int(times.min())
-                if begins:
-                    started = first if started is None else min(started, first)
-                else:
-                    touched = first if touched is None else min(touched, first)
-        if pd.isna(group[0]):
+            rows = rows[rows["key"].notna() & rows["starts"].notna()]
+            if len(rows):
+                begins = rows["starts"].astype(bool)
+                parts.append(pd.DataFrame({"key": rows["key"], "started": rows["micros"].where(begins, _NEVER), "touched": rows["micros"].where(~begins, _NEVER)}))
+        if not parts:
             return
-        if started is not None and touched is not None and touched < started + span:
-            if state.exists:
-                state.remove()
-            return
-        until = touched + early if started is None else started + span
-        state.update((started, touched))
-        # timers count whole milliseconds and go off once the watermark is past them
-        state.setTimeoutTimestamp(max(-(-until // 1000) - 1, state.getCurrentWatermarkMs() + 1))
+        keys = pd.concat(parts).groupby("key", as_index=False, sort=False).min()
+        has_started = keys["started"] != _NEVER
+        waits = ~has_started | (keys["touched"] - span >= keys["started"])
+        keys, has_started = keys[waits], has_started[waits]
+        until = (keys["started"] + span).where(has_started, keys["touched"] + early)
+        watermark = state.getCurrentWatermarkMs()
+        due = until <= watermark * 1000
+        if (due & has_started).any():
+            yield keys.loc[due & has_started, ["key", "started"]]
+        if not due.all():
+            rest = pa.Table.from_pandas(keys[~due], preserve_index=False)
+            held = pa.BufferOutputStream()
+            with pa.ipc.new_stream(held, rest.schema) as writer:
+                writer.write_table(rest)
+            state.update((held.getvalue().to_pybytes(),))
+            # timers count whole milliseconds and go off once the watermark is past them
+            state.setTimeoutTimestamp(max(-(-int(until[~due].min()) // 1000) - 1, watermark + 1))
+        elif state.exists:
+            state.remove()
 
     kind, wall = events.schema[key].dataType.simpleString(), dict(events.dtypes)[time] != "timestamp"
     rows = events.where(col(time).isNotNull()).select(col(key).alias("key"), clock(events, time).alias("at"), col(starts).alias("starts"))
-    rows = rows.withColumn("micros", F.unix_micros("at")).withWatermark("at", "0 seconds")
-    found = rows.groupBy("key").applyInPandasWithState(step, f"key {kind}, started long", "started long, touched long", "append", GroupStateTimeout.EventTimeTimeout)
+    rows = rows.withColumns({"micros": F.unix_micros("at"), "part": F.pmod(F.xxhash64("key"), F.lit(IDLE_PARTS))}).withWatermark("at", "0 seconds")
+    found = rows.groupBy("part").applyInPandasWithState(step, f"key {kind}, started long", "waiting binary", "append", GroupStateTimeout.EventTimeTimeout)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     moment = lambda micros: F.timestamp_add("MICROSECOND", micros, epoch) if wall else F.timestamp_micros(micros)
     return found.select(F.col("key").alias(key), moment(F.col("started")).alias("started_at"), moment(F.col("started") + span).alias("alert_at"))

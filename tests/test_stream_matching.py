@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from orchard.streaming.exports import start_query
-from orchard.streaming.matching import idle_alerts, match_within, without_repeats
+from orchard.streaming.matching import IDLE_PARTS, idle_alerts, match_within, without_repeats
 
 
 def at(text):
@@ -67,3 +67,13 @@ def test_repeats_across_deliveries_and_bounded_memory(spark, scratch):
     go("09", [4])
     assert sorted(r[0] for r in result(spark, scratch)) == [1, 2, 3, 4]
     assert go("20", [5]) == [1]
+
+
+def test_keys_wait_together(spark, scratch):
+    """Waiting keys take a bounded number of rows in the state, however many there are."""
+    def go(rows):
+        return run(idle_alerts(arrive(spark, f"{scratch}/in", rows, "id long, time timestamp_ntz, starts boolean"), "id", "time", "starts", idle_days=3), scratch)
+
+    assert sum(go([(i, at("02"), True) for i in range(2000)])) <= IDLE_PARTS
+    assert not any(go([(i, at("03"), False) for i in range(0, 2000, 2)] + [(None, at("20"), False)]))
+    assert [r[0] for r in sorted(result(spark, scratch))] == list(range(1, 2000, 2))
