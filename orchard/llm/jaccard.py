@@ -65,7 +65,8 @@ def _set_sizes(docs: DataFrame, n: int) -> DataFrame:
 def _shared_grams(docs: DataFrame, n: int, n_groups: int, percent: int | None = None) -> DataFrame:
     """(doc_id, grams): the n-grams of each document that occur in another document as well.
 
-    With ``percent`` only as many of the lowest n-grams of each document are looked at as two linked ones need to meet.
+    With ``percent`` only the lowest n-grams of each document are looked at: as many as it may have alone in a
+    link, and a twentieth of all, so that two linked documents share at least that twentieth of the smaller one.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,7 +74,7 @@ def _shared_grams(docs: DataFrame, n: int, n_groups: int, percent: int | None =
             text, grams = _sets(piece.column("text"), n)
             if percent is not None:
                 start, size = runs(text)
-                lowest = np.arange(len(text)) - np.repeat(start, size) <= np.repeat(size - -(-percent * size // 100), size)
+                lowest = np.arange(len(text)) - np.repeat(start, size) <= np.repeat(size - -(-percent * size // 100) + size // 20, size)
                 text, grams = text[lowest], grams[lowest]
             order = np.argsort(grams, kind="stable")
             yield grams[order], piece.column("doc_id").to_numpy()[text[order]]
@@ -178,7 +179,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     classes = sizes.where("size > 0").groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("least"))
     # equal sets are one document from here on, and only those with enough shared n-grams can have links
     firsts = classes.select(F.col("least").alias("doc_id"), "size")
-    likely = stored(firsts.join(_shared_grams(known, n, n_groups, percent).select("doc_id"), "doc_id"))
+    lowest = _shared_grams(known, n, n_groups, percent)
+    likely = stored(firsts.join(lowest, "doc_id").where(F.size("grams") > F.floor(F.col("size") * percent / 2000)).drop("grams"))
     shared = _shared_grams(_marked(known, likely, sizes.count()), n, n_groups)
     sets = stored(likely.join(shared, "doc_id").where(100 * F.size("grams") >= percent * F.col("size")))
     families = _families(sets, percent).withColumnsRenamed({"node": "doc_id", "component": "family"})
