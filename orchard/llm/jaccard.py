@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.components import connected_components, stored
-from orchard.llm.matching import find_matches, runs
+from orchard.llm.matching import distinct, find_matches, runs
 from orchard.llm.words import give_back, groups, mix, pieces, run_hashes, split_words
 
 #: Documents on either side of a block of the product, and n-grams taken at once.
@@ -42,7 +42,7 @@ def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         for i in range(k):
             code = mix(code + words.hashes[first[short] + i])
         keys.append(short.astype(np.uint64) << _GRAM_BITS | code >> np.uint64(16))
-    keys = np.unique(np.concatenate(keys))
+    keys = distinct(np.concatenate(keys))
     return (keys >> _GRAM_BITS).astype(np.int64), keys & ((np.uint64(1) << _GRAM_BITS) - np.uint64(1))
 
 
@@ -114,7 +114,7 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
 def _links(left: tuple, right: tuple, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of linked documents: ``left`` and ``right`` hold sizes, and (document, n-gram) entries."""
     (n_left, doc_left, gram_left), (n_right, doc_right, gram_right) = left, right
-    both = np.intersect1d(gram_left, gram_right)
+    both = np.intersect1d(distinct(gram_left), distinct(gram_right), assume_unique=True)
     overlap = np.zeros((len(n_left), len(n_right)), np.float32)
     for k in range(0, len(both), BLOCK_GRAMS):
         block = both[k : k + BLOCK_GRAMS]

@@ -25,6 +25,12 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(start, append=len(keys))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different values among ``keys``, ascending. Sorting takes a fraction of the time of np.unique's hash table."""
+    keys = np.sort(keys)
+    return keys[runs(keys)[0]]
+
+
 def find_matches(
     docs: DataFrame,
     pairs: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],

@@ -10,8 +10,10 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +21,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from orchard.llm import bpe, fingerprints, jaccard, language, mixing, passages, personal_data, scoring, search, secrets
 from orchard.llm.components import connected_components
+from orchard.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, keys string, score string"
 LETTERS = {"aa": "abcde", "bb": "vwxyz"}
@@ -97,6 +100,18 @@ def test_large_families_are_compared_in_blocks(docs, rows, monkeypatch):
     assert sorted(map(tuple, jaccard.similar_documents(docs, 4, 85).collect())) == whole
 
 
+def test_ngram_sets_take_little_longer_than_splitting_words():
+    texts = pa.array([" ".join(map(str, np.random.default_rng(k).integers(0, 10**6, 1000))) for k in range(500)])
+
+    def seconds(work):
+        start = time.thread_time()
+        work()
+        return time.thread_time() - start
+
+    split = min(seconds(lambda: split_words(texts, fold_case=True)) for _ in range(5))
+    assert min(seconds(lambda: jaccard._sets(texts, 4)) for _ in range(5)) < 4 * split
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in connected_components(edges).collect()} == {0}
