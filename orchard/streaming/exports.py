stream_export_without_repeats: gather each day's rows before they are written

Symptom: Most CPU of the export went into writing and reading back thousands of tiny ORC files.
Evidence: Rows are dealt out by order id to leave out repeats, so every task wrote a file for every day of a delivery: 2589 files for 638,564 orders at 12 tasks.
Fix: stream_daily_export takes tasks_per_file; that many tasks shuffle what they have of a day into one file. A large day still gets a file for each group of tasks.
Effect: at 1 GB of input CPU 1940 -> 1188 s, shuffle 0.25 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.85 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2598 -> 2009 s, shuffle 1.51 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 4.77 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 35 -> 36 MB; with hot keys, at 1 GB of input CPU 1814 -> 1170 s, shuffle 0.25 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.85 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -39,11 +39,16 @@ def start_query(rows: DataFrame, path: str, checkpoint: str, partition_by: Seque
 def stream_daily_export(stream: DataFrame, ranges, root: str, name: str, checkpoint: str, *,
                         schema=None, key: str = "dt", overlap: str = "any",
                         time_zone: str | None = None, trigger: dict | None = None,
-                        fmt: str = "orc") -> StreamingQuery:
+                        fmt: str = "orc", tasks_per_file: int = 1) -> StreamingQuery:
     """Append a streaming source into ``<root>/<name>/<key>=<day>/`` folders.
 
     Returns the started query; with the default ``availableNow`` trigger it
     processes what is available and stops.
+
+    Each task writes a file for every day it has rows of. Where tasks hold rows of many
+    days, as after a step that deals rows out by key, ``tasks_per_file`` saves small files:
+    that many tasks shuffle what they have of a day into one file. A large day still gets
+    a file for each such group of tasks, so the more tasks there are, the more share it.
     """
     check_name(name, "target name")
     check_name(key, "partition key")
@@ -53,6 +58,8 @@ def stream_daily_export(stream: DataFrame, ranges, root: str, name: str, checkpo
         raise ValueError(f"partition key {key!r} clashes with a projected column")
     rows = widen_ints(labelled.select(*[col(n) for n in names], col(_TMP_KEY)), names)
     rows = rows.withColumnRenamed(_TMP_KEY, key)
+    if tasks_per_file > 1:
+        rows = rows.repartition(col(key), F.floor(F.spark_partition_id() / tasks_per_file))
     return start_query(rows, join(root, name), checkpoint, [key], trigger, fmt)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orchard.streaming.counts import read_changelog, stream_word_count
 from orchard.streaming.exports import read_stream_output, stream_daily_export
+from orchard.streaming.matching import without_repeats
 
 SCHEMA = "id long, ts timestamp_ntz"
 
@@ -52,3 +53,17 @@ def test_stream_word_count_keeps_state_across_restarts(spark, scratch):
         stream_word_count(stream, log, checkpoint).awaitTermination()
     got = {r.word: r["count"] for r in read_changelog(spark, log, ["word"], ["count"]).collect()}
     assert got == {"x": 2, "y": 3, "": 2}
+
+
+def test_tasks_gather_their_rows_of_a_day_into_few_files(spark, scratch):
+    """Rows dealt out by id spread every day over all tasks; repeats and rows without id or time keep their rules."""
+    days = [f"2024-03-{d:02d} 10:00:00" for d in range(1, 5)]
+    land(spark, f"{scratch}/landing", [(i, days[i % 4]) for i in range(400)] * 2 + [(None, days[0])] * 2 + [(900, None)], "a")
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/landing")
+    once = without_repeats(stream.withColumn("delivered", F.lit("2024-03-05").cast("timestamp")), ["id"], "delivered", "2 days")
+    stream_daily_export(once, [("ts", "2024-03-01", "2024-03-05")], scratch, "t", f"{scratch}/ckpt", schema=["id", "ts"],
+                        tasks_per_file=4).awaitTermination()
+    got = read_stream_output(spark, scratch, "t")
+    assert sorted(((r.id, r.dt) for r in got.collect()), key=str) == sorted([(i, days[i % 4][:10]) for i in range(400)] + [(None, days[0][:10])], key=str)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(got.inputFiles()) <= 4 * -(-tasks // 4)
