@@ -46,8 +46,12 @@ def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> _GRAM_BITS).astype(np.int64), keys & ((np.uint64(1) << _GRAM_BITS) - np.uint64(1))
 
 
-def _set_sizes(docs: DataFrame, n: int) -> DataFrame:
-    """Number of distinct n-grams of each document, and two sums over them that tell different sets apart."""
+def _set_sizes(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Number of distinct n-grams of each document, two sums over them that tell different sets apart, and the lowest ones.
+
+    The lowest are as many as a document may have alone in a link, and a twentieth of all, so that two linked
+    documents share at least that twentieth of the smaller one.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -55,34 +59,40 @@ def _set_sizes(docs: DataFrame, n: int) -> DataFrame:
             size = np.bincount(text, minlength=len(piece))
             at = np.concatenate(([0], np.cumsum(size)))
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(k)))))[at] for k in (1, 1 << 50)]
-            yield pa.record_batch([piece.column("doc_id"), pa.array(size), *(pa.array(np.diff(x).view(np.int64)) for x in sums)], ["doc_id", "size", "sum_a", "sum_b"])
-            del text, grams, sums
+            n_lowest = np.minimum(size, size - -(-percent * size // 100) + size // 20 + 1)
+            lowest = grams[np.arange(len(text)) - at[text] < n_lowest[text]].view(np.int64)
+            lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(n_lowest))).astype(np.int32), lowest)
+            yield pa.record_batch([piece.column("doc_id"), pa.array(size), *(pa.array(np.diff(x).view(np.int64)) for x in sums), lists], ["doc_id", "size", "sum_a", "sum_b", "lowest"])
+            del text, grams, sums, lowest, lists
             give_back()
 
-    return docs.mapInArrow(measure, "doc_id long, size long, sum_a long, sum_b long")
+    return docs.mapInArrow(measure, "doc_id long, size long, sum_a long, sum_b long, lowest array<long>")
 
 
 def _shared_grams(docs: DataFrame, n: int, n_groups: int, percent: int | None = None) -> DataFrame:
     """(doc_id, grams): the n-grams of each document that occur in another document as well.
 
-    With ``percent`` only the lowest n-grams of each document are looked at: as many as it may have alone in a
-    link, and a twentieth of all, so that two linked documents share at least that twentieth of the smaller one.
+    With ``percent`` only the lowest n-grams of each document are looked at, see :func:`_set_sizes`, whose rows
+    ``docs`` may be already.
     """
+    if percent is not None and "lowest" not in docs.columns:
+        docs = _set_sizes(docs, n, percent)
+    column = "text" if percent is None else "lowest"
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for piece in pieces(batches):
-            text, grams = _sets(piece.column("text"), n)
-            if percent is not None:
-                start, size = runs(text)
-                lowest = np.arange(len(text)) - np.repeat(start, size) <= np.repeat(size - -(-percent * size // 100) + size // 20, size)
-                text, grams = text[lowest], grams[lowest]
+        for piece in pieces(batches, column):
+            given = piece.column(column)
+            if percent is None:
+                text, grams = _sets(given, n)
+            else:
+                text, grams = np.repeat(np.arange(len(piece)), given.value_lengths()), given.flatten().to_numpy().view(np.uint64)
             order = np.argsort(grams, kind="stable")
             yield grams[order], piece.column("doc_id").to_numpy()[text[order]]
 
     def group_of(grams: np.ndarray) -> np.ndarray:
         return (mix(grams) % np.uint64(n_groups)).astype(np.int64)
 
-    return find_matches(docs, pairs, group_of, n_groups, smaller_only=False).withColumnRenamed("keys", "grams")
+    return find_matches(docs.select("doc_id", column), pairs, group_of, n_groups, smaller_only=False).withColumnRenamed("keys", "grams")
 
 
 def _marked(docs: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
@@ -175,11 +185,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where("doc_id is not null")
     n_groups = groups(known)
-    sizes = stored(_set_sizes(known, n).groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("size", "sum_a", "sum_b"))))
+    measured = stored(_set_sizes(known, n, percent))
+    sizes = stored(measured.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("size", "sum_a", "sum_b"))))
     classes = sizes.where("size > 0").groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("least"))
     # equal sets are one document from here on, and only those with enough shared n-grams can have links
     firsts = classes.select(F.col("least").alias("doc_id"), "size")
-    lowest = _shared_grams(known, n, n_groups, percent)
+    lowest = _shared_grams(measured, n, n_groups, percent)
     likely = stored(firsts.join(lowest, "doc_id").where(F.size("grams") > F.floor(F.col("size") * percent / 2000)).drop("grams"))
     shared = _shared_grams(_marked(known, likely, sizes.count()), n, n_groups)
     sets = stored(likely.join(shared, "doc_id").where(100 * F.size("grams") >= percent * F.col("size")))

@@ -96,9 +96,13 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds at most ``limit`` bytes of text, or one longer text, and PIECE_ROWS rows."""
+    """Cut Arrow batches so that each holds at most ``limit`` bytes of text, or one longer text, and PIECE_ROWS rows.
+
+    The column ``text`` may also hold lists of 64-bit numbers.
+    """
     for batch in batches:
-        at = text_bytes(batch.column(text))[1]
+        column = batch.column(text)
+        at = column.offsets.to_numpy().astype(np.int64) * 8 if pa.types.is_list(column.type) else text_bytes(column)[1]
         first = 0
         while first < len(batch):
             last = max(first + 1, min(int(np.searchsorted(at, at[first] + limit, "right")) - 1, first + PIECE_ROWS))

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from orchard.llm import bpe, fingerprints, jaccard, language, mixing, passages, personal_data, scoring, search, secrets
 from orchard.llm.components import connected_components
-from orchard.llm.words import split_words
+from orchard.llm.words import pieces, split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, keys string, score string"
 LETTERS = {"aa": "abcde", "bb": "vwxyz"}
@@ -286,6 +286,24 @@ def test_only_likely_documents_send_all_their_ngrams(spark):
     assert found == {i: i if i < 40 else i - 40 for i in range(50)}
 
 
+def test_one_pass_over_the_text_gives_sizes_and_lowest_ngrams(docs):
+    """Also for null and empty texts, and for ids that come twice."""
+    twice = docs.select("doc_id", "text").union(docs.select("doc_id", F.upper("text")).where("doc_id < 9"))
+    measured = jaccard._set_sizes(twice, 4, 85)
+    for r in measured.collect():
+        assert len(r.lowest) == min(r.size, r.size - math.ceil(85 * r.size / 100) + r.size // 20 + 1)
+        assert r.lowest == sorted(set(r.lowest))
+    by_id = lambda found: sorted((r.doc_id, r.grams) for r in found.collect())
+    assert by_id(jaccard._shared_grams(measured, 4, 3, percent=85)) == by_id(jaccard._shared_grams(twice, 4, 3, percent=85)) != []
+
+
+def test_pieces_of_lists_hold_every_row_once():
+    lists = [[1, 2, 3], [], [4], [5, 6, 7, 8, 9], [], [10]]
+    batch = pa.record_batch([pa.array(lists, pa.list_(pa.int64()))], ["numbers"])
+    found = [p.column("numbers").to_pylist() for p in pieces(iter([batch, batch.slice(2)]), "numbers", 32)]
+    assert found == [[[1, 2, 3], [], [4]], [[5, 6, 7, 8, 9]], [[], [10]], [[4]], [[5, 6, 7, 8, 9]], [[], [10]]]
+
+
 @pytest.mark.parametrize("size", [32 << 20, 2000])
 def test_search_is_exact(docs, empty, rows, monkeypatch, size):
     for name in ("SHARD_BYTES", "PIECE_BYTES", "ASKED_BYTES"):  # one shard, or several with several blocks of queries
